@@ -105,3 +105,25 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_bag: str, right_ba
 def contains_text(column: str | Column, text: str) -> Column:
     """Case-sensitive literal substring test; null never matches."""
     return col_of(column).contains(text)
+
+
+def dense_index(values: DataFrame, column: str, index_name: str = "position") -> DataFrame:
+    """Assign the distinct values of ``column`` the positions 0..n-1 in ascending order.
+
+    The distinct values are range-partitioned and sorted; within a task the
+    position is the row number carried by ``monotonically_increasing_id``
+    and across tasks an offset from the per-task counts (one row per task, a
+    bounded broadcast). The numbered values are checkpointed so every later
+    use sees the same assignment.
+    """
+    ordered = (values.select(column).where(F.col(column).isNotNull()).distinct()
+               .repartitionByRange(column).sortWithinPartitions(column))
+    tagged = ordered.select(column, F.monotonically_increasing_id().alias("__mid"))
+    tagged = tagged.select(column, F.shiftright("__mid", 33).alias("__part"),
+                           (F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))).alias("__local"))
+    tagged = tagged.checkpoint()
+    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n"))
+                            .alias("__offset"))
+    return (tagged.join(F.broadcast(offsets), "__part")
+            .select(column, (F.col("__offset") + F.col("__local")).alias(index_name)))
