@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ratingscope.session import new_work_dir
 from ratingscope.sources import tables
-from ratingscope.sources.keyed import KeyedTable
+from ratingscope.sources.keyed import KeyedTable, table_name
 from ratingscope.sources.tables import BUSINESS_SCHEMA, REVIEW_SCHEMA
 
 REVIEW_KEY = ["review_id", "user_id", "business_id", "stars"]
@@ -26,10 +26,6 @@ def review_keyed(spark: SparkSession, location: str, database: str, name: str) -
                       cluster_by=["stars"])
 
 
-def _suffix(location: str) -> str:
-    return location.rstrip("/").rsplit("-", 1)[-1]
-
-
 def business_by_id(spark: SparkSession, data_dir: str, business_id: str | None = None,
                    location: str | None = None, database: str = "ratingscope") -> DataFrame:
     """Bulk-load businesses into a keyed table and fetch the stored record of one id.
@@ -37,7 +33,7 @@ def business_by_id(spark: SparkSession, data_dir: str, business_id: str | None =
     Without ``business_id`` the smallest stored id is fetched.
     """
     location = location or new_work_dir(spark, "business-table")
-    table = business_keyed(spark, location, database, f"business_{_suffix(location)}")
+    table = business_keyed(spark, location, database, table_name("business", location))
     table.create().load(tables.businesses(spark, data_dir))
     stored = table.read()
     if business_id is None:
@@ -54,7 +50,7 @@ def reviews_with_stars(spark: SparkSession, data_dir: str, stars: float = 4.0, n
     re-rated review is a second row.
     """
     location = location or new_work_dir(spark, "review-table")
-    table = review_keyed(spark, location, database, f"review_{_suffix(location)}")
+    table = review_keyed(spark, location, database, table_name("review", location))
     table.create().load(tables.reviews(spark, data_dir).where(F.col("stars").isNotNull()))
     return (table.lookup(stars=float(stars))
             .orderBy("review_id", "user_id", "business_id").limit(n))
@@ -77,7 +73,7 @@ def keyed_table_lifecycle(spark: SparkSession, data_dir: str, location: str | No
     table.
     """
     location = location or new_work_dir(spark, "lifecycle")
-    database = f"ratingscope_{_suffix(location)}"
+    database = table_name("ratingscope", location)
     business = business_keyed(spark, f"{location}/business", database, "business")
     review = review_keyed(spark, f"{location}/review", database, "review")
     business_rows = tables.businesses(spark, data_dir)

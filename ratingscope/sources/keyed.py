@@ -107,3 +107,9 @@ class KeyedTable:
     def drop(self) -> None:
         """Remove the table from the catalog; its version folders stay in place."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified}")
+
+
+def table_name(prefix: str, location: str) -> str:
+    """A catalog-safe table name unique to a storage location."""
+    import hashlib
+    return f"{prefix}_{hashlib.sha1(location.encode('utf-8')).hexdigest()[:12]}"
