@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.text import col_of
+from ratingscope.session import cut_lineage
 
 
 def average_by(df: DataFrame, key: str | Sequence[str], value: str,
@@ -121,7 +122,7 @@ def dense_index(values: DataFrame, column: str, index_name: str = "position") ->
     tagged = ordered.select(column, F.monotonically_increasing_id().alias("__mid"))
     tagged = tagged.select(column, F.shiftright("__mid", 33).alias("__part"),
                            (F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))).alias("__local"))
-    tagged = tagged.checkpoint()
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n"))
                             .alias("__offset"))

@@ -52,3 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the saved copy.
+
+    The returned frame reads the checkpoint files, so a loop that cuts its
+    lineage every step neither grows its plan nor replays earlier steps
+    when an executor is lost.
+    """
+    return df.checkpoint(eager=True)
