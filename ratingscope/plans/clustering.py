@@ -1,22 +1,25 @@
 """k-means clustering of movies by their dense rating vectors (Lloyd's algorithm).
 
 The vectors stay distributed. Each round the driver holds only the ``k``
-centroids: assignment is a JVM-side expression against the centroids as a
-literal matrix, and the new centroids are per-cluster means from
-``Summarizer`` (a partial aggregate, one running mean per cluster per task).
+centroids (k x d numbers): assignment is a pandas UDF that compares each
+Arrow batch of vectors with the centroids in NumPy, and the new centroids
+are per-cluster means from ``Summarizer`` (a partial aggregate, one running
+mean per cluster per task).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingscope.functions.vectors import literal_matrix, pad, squared_distance
+from ratingscope.functions.vectors import pad
 from ratingscope.operators.relational import top_k_per_group
 from ratingscope.sources import tables
 
@@ -27,14 +30,33 @@ def padded_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
     return vectors.select("movie_id", pad("cells", width).alias("v")), int(width)
 
 
+NEAREST = T.StructType([T.StructField("cluster", T.LongType()), T.StructField("distance", T.DoubleType())])
+
+
+def nearest_centroid(centroids: list[list[float]]):
+    """A pandas UDF: (cluster, squared distance) of the nearest centroid, lowest index on ties."""
+    c = np.asarray(centroids, dtype=np.float64)
+
+    @F.pandas_udf(NEAREST)
+    def nearest(v: pd.Series) -> pd.DataFrame:
+        if len(v) == 0:
+            return pd.DataFrame({"cluster": np.array([], dtype=np.int64), "distance": np.array([])})
+        x = np.stack(v.to_numpy())
+        d = np.empty((len(x), len(c)))
+        for j in range(len(c)):
+            d[:, j] = ((x - c[j]) ** 2).sum(axis=1)
+        best = d.argmin(axis=1)
+        return pd.DataFrame({"cluster": best.astype(np.int64), "distance": d[np.arange(len(x)), best]})
+
+    return nearest
+
+
 def assign(vectors: DataFrame, centroids: list[list[float]]) -> DataFrame:
     """Nearest centroid by squared Euclidean distance; ties go to the lower index."""
-    matrix = literal_matrix(centroids)
-    dists = F.transform(matrix, lambda c: squared_distance(F.col("v"), c))
-    return (vectors.withColumn("__d", dists)
-            .withColumn("distance", F.array_min("__d"))
-            .withColumn("cluster", (F.array_position("__d", F.col("distance")) - 1).cast("bigint"))
-            .drop("__d"))
+    found = nearest_centroid(centroids)(F.col("v"))
+    return (vectors.withColumn("__n", found)
+            .withColumn("cluster", F.col("__n.cluster")).withColumn("distance", F.col("__n.distance"))
+            .drop("__n"))
 
 
 @dataclass
