@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ratingscope.functions.vectors import dot, nonzero, squared_norm, total
+from ratingscope.functions.vectors import nonzero, total
 from ratingscope.operators.pairs import pair_gram
 from ratingscope.operators.relational import top_k, top_k_per_group
 from ratingscope.plans.clustering import padded_vectors
@@ -13,18 +16,32 @@ from ratingscope.plans.ratings import cells
 from ratingscope.sources import tables
 
 
-def centred_dense(vectors: DataFrame) -> DataFrame:
-    """(movie_id, c, norm): each vector minus the mean of its non-zero cells, and its norm.
+def _centre(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows minus the mean of their non-zero cells; also the rated counts and centred norms."""
+    rated = (x != 0).sum(axis=1)
+    mean = np.where(rated > 0, x.sum(axis=1) / np.maximum(rated, 1), 0.0)
+    c = x - mean[:, None]
+    return c, rated, np.sqrt((c * c).sum(axis=1))
 
-    Every cell is shifted, unrated zeros included. Movies without a rated
-    cell or with a zero centred norm are left out.
+
+def dense_cosine_to(probe: np.ndarray):
+    """A pandas UDF: cosine of each mean-centred vector with the centred ``probe``.
+
+    Null for vectors without a rated cell or with a zero centred norm.
     """
-    padded, _ = padded_vectors(vectors)
-    rated = nonzero("v")
-    mean = total(rated) / F.size(rated)
-    centred = (padded.where(F.size(rated) > 0).withColumn("__m", mean)
-               .select("movie_id", F.transform("v", lambda x: x - F.col("__m")).alias("c")))
-    return centred.withColumn("norm", F.sqrt(squared_norm("c"))).where(F.col("norm") > 0)
+    pc, _, pn = _centre(probe[None, :])
+    pc, pn = pc[0], float(pn[0])
+
+    @F.pandas_udf(T.DoubleType())
+    def cosine(v: pd.Series) -> pd.Series:
+        if len(v) == 0:
+            return pd.Series([], dtype=np.float64)
+        c, rated, norm = _centre(np.stack(v.to_numpy()))
+        ok = (rated > 0) & (norm > 0)
+        sim = (c @ pc) / np.where(ok, norm * pn, 1.0)
+        return pd.Series(sim).where(ok, None)
+
+    return cosine
 
 
 # Similarities are ranked on 12 decimals: scores that are mathematically equal
@@ -44,18 +61,25 @@ def _rank_and_title(scored: DataFrame, movies: DataFrame, k: int) -> DataFrame:
 def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int = 5) -> DataFrame:
     """The k movies most similar to the probe by cosine of mean-centred dense vectors.
 
-    The probe's centred vector enters as a scalar subquery, so the scan of
-    all vectors is one pass with no join and nothing goes through the driver.
+    Every cell is centred on the mean of the vector's non-zero cells, unrated
+    zeros included; vectors are zero-padded to the longest length. The
+    probe's single row is fetched (one vector), then all vectors are scored
+    in one vectorised pass with no join.
     """
-    centred = centred_dense(tables.item_vectors(spark, data_dir))
-    probe = centred.where(F.col("movie_id") == movie_id)
-    probe_c = probe.select("c").scalar()
-    probe_norm = probe.select("norm").scalar()
-    scored = (centred.where(F.col("movie_id") != movie_id)
-              .withColumn("__p", probe_c).withColumn("__pn", probe_norm)
-              .select("movie_id", F.try_divide(dot("c", "__p"), F.col("norm") * F.col("__pn")).alias("similarity"))
+    padded, _ = padded_vectors(tables.item_vectors(spark, data_dir))
+    probe = padded.where(F.col("movie_id") == movie_id).select("v").first()
+    movies = tables.movies(spark, data_dir)
+    empty = spark.createDataFrame([], "movie_id bigint, similarity double")
+    if probe is None:
+        return _rank_and_title(empty, movies, k)
+    p = np.asarray(probe["v"], dtype=np.float64)
+    _, rated, norm = _centre(p[None, :])
+    if rated[0] == 0 or norm[0] == 0:
+        return _rank_and_title(empty, movies, k)
+    scored = (padded.where(F.col("movie_id") != movie_id)
+              .select("movie_id", dense_cosine_to(p)("v").alias("similarity"))
               .where(F.col("similarity").isNotNull()))
-    return _rank_and_title(scored, tables.movies(spark, data_dir), k)
+    return _rank_and_title(scored, movies, k)
 
 
 def centred_cells(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
