@@ -65,11 +65,12 @@ def _top_details(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     reviews = tables.reviews(spark, data_dir)
     business = tables.businesses(spark, data_dir)
     top = ranked_ids(reviews, k, higher_id_wins=True)
-    # The ranked side holds at most k rows, so broadcasting it is bounded.
-    kept = business.join(F.broadcast(top.select("business_id")), "business_id", "left_semi")
-    first = first_record_per_key(kept, "business_id", ["full_address", "categories"])
-    return (first.join(F.broadcast(top), "business_id")
-            .select(*BUSINESS_COLUMNS, "avg_stars", "rank"))
+    # The ranked side holds at most k rows, so broadcasting it is bounded; the
+    # reviews are aggregated once and only the kept ids' records are shuffled.
+    kept = business.join(F.broadcast(top), "business_id")
+    first = first_record_per_key(kept, "business_id", ["full_address", "categories"],
+                                 ["avg_stars", "rank"])
+    return first.select(*BUSINESS_COLUMNS, "avg_stars", "rank")
 
 
 def top_rated_business_details(spark: SparkSession, data_dir: str, k: int = 10,
