@@ -98,13 +98,16 @@ def read_item_vectors(spark: SparkSession, path: str) -> DataFrame:
                                 lambda x: x.try_cast("double")).alias("cells")))
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a single string column as text part files, one row per line."""
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a single string column as text part files, one row per line.
+
+    The folder must not exist yet unless another ``mode`` is asked for.
+    """
     lines.write.mode(mode).text(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str, columns: Sequence[str] | None = None,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Write rows as ``sep``-separated text, a null written as empty text."""
     cols = list(columns or df.columns)
     write_lines(df.select(record_line(cols, sep).alias("value")), path, mode)
