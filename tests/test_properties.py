@@ -212,3 +212,25 @@ def test_cogroup_flattens_to_the_join(spark, tiny):
     flat = sorted((r.review_id, b.full_address) for g in groups_all for b in g.businesses for r in g.reviews)
     joined = sorted((r.review_id, r.full_address) for r in business_lookup.review_business_rows(spark, tiny).collect())
     assert [tuple(map(str, x)) for x in flat] == [tuple(map(str, x)) for x in joined]
+
+
+def test_lsh_estimates_track_exact_cosine(spark, sf001):
+    r = pd.read_parquet(f"{sf001}/ratings.parquet")
+    cells = (r.sort_values(["rated_at", "ingested_at", "rating"])
+             .groupby(["user_id", "movie_id"]).tail(1)[["user_id", "movie_id", "rating"]])
+    cells["c"] = cells.rating - cells.groupby("movie_id").rating.transform("mean")
+    users = {u: i for i, u in enumerate(sorted(cells.user_id.unique()))}
+    vecs = {}
+    for movie, group in cells.groupby("movie_id"):
+        v = np.zeros(len(users))
+        v[[users[u] for u in group.user_id]] = group.c.to_numpy()
+        vecs[movie] = v
+    rows = approximate.approx_similar_movies_lsh(spark, sf001).collect()
+    errors = []
+    for row in rows:
+        a, b = vecs[row.movie_id], vecs[row.candidate_id]
+        na, nb = np.linalg.norm(a), np.linalg.norm(b)
+        if na > 0 and nb > 0:
+            errors.append(abs(row.est_similarity - (a @ b) / (na * nb)))
+    assert len(errors) > 0
+    assert float(np.mean(errors)) < 0.2
