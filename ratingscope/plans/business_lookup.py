@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.address import category_names, postal_code, state_code
 from ratingscope.functions.text import record_line
-from ratingscope.operators.relational import first_record_per_key, union_tagged
+from ratingscope.operators.relational import first_record_per_key, top_k_per_group, union_tagged
 from ratingscope.plans.business_ranking import BUSINESS_COLUMNS, business_states
 from ratingscope.sources import tables
 from ratingscope.sources.text import write_lines
@@ -140,3 +140,19 @@ def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("businesses"),
                  F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reviews"),
                  (F.sum("s") / F.sum("n")).alias("avg_stars")))
+
+
+def state_top_categories(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per state, the k categories carried by the most businesses (first records).
+
+    State and categories both come from each id's first record; ties go to
+    the category name in binary order.
+    """
+    first = first_record_per_key(tables.businesses(spark, data_dir), "business_id",
+                                 ["full_address", "categories"])
+    cats = (first.select("business_id", state_code("full_address").alias("state"),
+                         F.explode(F.array_distinct(category_names("categories"))).alias("category"))
+            .where(F.col("state").isNotNull()))
+    counts = cats.groupBy("state", "category").agg(F.count(F.lit(1)).alias("businesses"))
+    ranked = top_k_per_group(counts, "state", [F.col("businesses").desc(), F.col("category").asc()], k)
+    return ranked.select("state", "rank", "category", "businesses")

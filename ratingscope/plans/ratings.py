@@ -165,3 +165,25 @@ def ratings_to_item_vectors(spark: SparkSession, data_dir: str, output: str | No
     if output:
         write_lines(vectors.select(vector_line("movie_id", "cells").alias("value")), output)
     return vectors
+
+
+def movie_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated movie: its current cells and how many give each whole rating 1 to 5."""
+    current = cells(tables.ratings(spark, data_dir))
+    r = F.col("rating")
+    return current.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("cells"),
+        *[F.count(F.when(r == float(v), 1)).alias(f"r{v}") for v in range(1, 6)])
+
+
+def user_top_genres(spark: SparkSession, data_dir: str, k: int = 3, liked: float = 4.0) -> DataFrame:
+    """Per user, the k genres with the most current ratings of at least ``liked``.
+
+    Genres come from the catalogue; ties go to the genre name in binary order.
+    """
+    current = cells(tables.ratings(spark, data_dir)).where(F.col("rating") >= liked)
+    genres = movie_genres(tables.movies(spark, data_dir))
+    counts = (current.join(genres, "movie_id").groupBy("user_id", "genre")
+              .agg(F.count(F.lit(1)).alias("liked")))
+    ranked = top_k_per_group(counts, "user_id", [F.col("liked").desc(), F.col("genre").asc()], k)
+    return ranked.select("user_id", "rank", "genre", "liked")
