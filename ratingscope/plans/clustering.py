@@ -95,6 +95,7 @@ def fit_kmeans(vectors: DataFrame, k: int = 10, rounds: int = 10,
                           for old, new in zip(centroids, updated)))
         trace.append((rnd, cost, shift))
         centroids = updated
+    padded.unpersist()
     final = assign(padded, centroids).select("movie_id", "cluster", "distance")
     return KMeansResult(centroids, trace, final)
 
