@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ratingscope.session import new_work_dir
 from ratingscope.sources import tables
-from ratingscope.sources.keyed import KeyedTable, table_name
+from ratingscope.sources.keyed import DEFAULT_BUCKETS, KeyedTable, table_name
 from ratingscope.sources.tables import BUSINESS_SCHEMA, REVIEW_SCHEMA
 
 REVIEW_KEY = ["review_id", "user_id", "business_id", "stars"]
@@ -17,13 +17,13 @@ REVIEW_KEY = ["review_id", "user_id", "business_id", "stars"]
 def business_keyed(spark: SparkSession, location: str, database: str, name: str) -> KeyedTable:
     """One stored row per business id: the record with the greatest (address, categories)."""
     return KeyedTable(spark, database, name, BUSINESS_SCHEMA, ["business_id"], location,
-                      winner=["full_address", "categories"])
+                      winner=["full_address", "categories"], buckets=DEFAULT_BUCKETS)
 
 
 def review_keyed(spark: SparkSession, location: str, database: str, name: str) -> KeyedTable:
     """One stored row per distinct review row, clustered by stars for star lookups."""
     return KeyedTable(spark, database, name, REVIEW_SCHEMA, REVIEW_KEY, location,
-                      cluster_by=["stars"])
+                      cluster_by=["stars"], buckets=DEFAULT_BUCKETS)
 
 
 def business_by_id(spark: SparkSession, data_dir: str, business_id: str | None = None,

@@ -2,9 +2,14 @@
 
 A load merges new rows with the stored rows so that each key keeps exactly
 one row, then publishes the merged rows as a new immutable version folder and
-repoints the table at it with one catalog operation. Readers see either the
-old or the new version, never a half-written one, and a failed load leaves
-the table as it was. One writer per table is assumed.
+repoints the table at it with catalog operations. Readers see either the old
+or the new version, never a half-written one, and a failed load leaves the
+table as it was. One writer per table is assumed.
+
+A table created with ``buckets`` is partitioned by a hash of its key. A load
+then reads, merges and republishes only the buckets its rows fall in, so a
+small load into a large table (a stream micro-batch, a daily feed) costs in
+proportion to the touched buckets, not to the table.
 """
 
 from __future__ import annotations
@@ -12,10 +17,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKET = "_bucket"
+# Hash buckets of keyed tables: a load rewrites only the buckets it touches.
+# Raise it for tables far larger than one bucket's worth of files.
+DEFAULT_BUCKETS = 16
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -34,7 +44,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, database: str, name: str, schema: T.StructType,
                  key: Sequence[str], location: str, winner: Sequence[str] | None = None,
-                 cluster_by: Sequence[str] | None = None):
+                 cluster_by: Sequence[str] | None = None, buckets: int = 0):
         self.spark = spark
         self.database = database
         self.name = name
@@ -43,6 +53,7 @@ class KeyedTable:
         self.location = location.rstrip("/")
         self.winner = list(winner or [])
         self.cluster_by = list(cluster_by or [])
+        self.buckets = int(buckets)
 
     @property
     def qualified(self) -> str:
@@ -55,21 +66,32 @@ class KeyedTable:
         """Create the namespace and the table if they are absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{self.location.rsplit('/', 1)[0]}/{self.database}.db'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified} ({_ddl(self.schema)}) "
-                       f"USING parquet LOCATION '{self._version_path()}'")
+        if self.buckets:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified} ({_ddl(self.schema)}, "
+                           f"`{BUCKET}` int) USING parquet PARTITIONED BY (`{BUCKET}`) "
+                           f"LOCATION '{self._version_path()}'")
+        else:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified} ({_ddl(self.schema)}) "
+                           f"USING parquet LOCATION '{self._version_path()}'")
         return self
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{self.name}")
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.qualified)
+        table = self.spark.table(self.qualified)
+        return table.drop(BUCKET) if self.buckets else table
+
+    def bucket_of(self) -> Column:
+        """The bucket of a row: a hash of its key columns."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
-    def merged(self, rows: DataFrame) -> DataFrame:
+    def merged(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Stored rows and ``rows`` reduced to one row per key."""
         columns = [f.name for f in self.schema.fields]
         new = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        both = self.read().select(*columns).unionByName(new)
+        stored = self.read() if stored is None else stored
+        both = stored.select(*columns).unionByName(new)
         if not self.winner:
             return both.distinct()
         payload = [c for c in columns if c not in self.key]
@@ -90,9 +112,36 @@ class KeyedTable:
         """Upsert ``rows``: merge with the stored rows, publish a new version."""
         if not self.exists():
             self.create()
-        self._publish(self.merged(rows))
+        if self.buckets:
+            self._load_buckets(rows)
+        else:
+            self._publish(self.merged(rows))
         return self
 
+    def _load_buckets(self, rows: DataFrame) -> None:
+        new = rows.withColumn(BUCKET, self.bucket_of())
+        # At most ``buckets`` values come back to the driver.
+        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        stored = self.spark.table(self.qualified).where(F.col(BUCKET).isin(touched))
+        merged = self.merged(new, stored).withColumn(BUCKET, self.bucket_of())
+        path = self._version_path()
+        if self.cluster_by:
+            merged = merged.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        existing = {int(r[0].split("=", 1)[1]) for r in
+                    self.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect()}
+        added = [b for b in touched if b not in existing]
+        if added:
+            specs = " ".join(f"PARTITION (`{BUCKET}`={b}) LOCATION '{path}/{BUCKET}={b}'" for b in added)
+            self.spark.sql(f"ALTER TABLE {self.qualified} ADD IF NOT EXISTS {specs}")
+        for b in touched:
+            if b in existing:
+                self.spark.sql(f"ALTER TABLE {self.qualified} PARTITION (`{BUCKET}`={b}) "
+                               f"SET LOCATION '{path}/{BUCKET}={b}'")
+        self.spark.sql(f"REFRESH TABLE {self.qualified}")
+
     def lookup(self, **values) -> DataFrame:
         cond = F.lit(True)
         for column, value in values.items():
@@ -100,8 +149,18 @@ class KeyedTable:
         return self.read().where(cond)
 
     def truncate(self) -> KeyedTable:
-        """Remove every row by pointing the table at a new, empty version."""
-        self._publish(self.spark.createDataFrame([], self.schema))
+        """Remove every row by pointing the table at a new, empty version.
+
+        Files of earlier versions stay where they are.
+        """
+        if self.buckets:
+            parts = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect()]
+            if parts:
+                specs = ", ".join(f"PARTITION (`{BUCKET}`={p.split('=', 1)[1]})" for p in parts)
+                self.spark.sql(f"ALTER TABLE {self.qualified} DROP IF EXISTS {specs}")
+            self.spark.sql(f"REFRESH TABLE {self.qualified}")
+        else:
+            self._publish(self.spark.createDataFrame([], self.schema))
         return self
 
     def drop(self) -> None:
