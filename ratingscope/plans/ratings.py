@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.functions.address import genre_names, title_year
+from ratingscope.functions.dates import utc_date, utc_month
 from ratingscope.operators.relational import dense_index, top_k_per_group
 from ratingscope.sources import tables
 from ratingscope.sources.text import vector_line, write_lines
@@ -114,7 +115,7 @@ def late_rating_report(spark: SparkSession, data_dir: str, lateness_seconds: int
     """Per UTC day of rating time: rows, late rows, early rows and the largest delay."""
     r = tables.ratings(spark, data_dir)
     delay = F.unix_micros("ingested_at") - F.unix_micros("rated_at")
-    per_row = r.select(F.to_date("rated_at").alias("day"), delay.alias("delay"))
+    per_row = r.select(utc_date("rated_at").alias("day"), delay.alias("delay"))
     report = per_row.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("delay") > lateness_seconds * MICROS_PER_SECOND, 1)).alias("late"),
@@ -134,7 +135,7 @@ def prediction_request_coverage(spark: SparkSession, data_dir: str) -> DataFrame
                 .join(users, "user_id", "left").join(movies, "movie_id", "left"))
     ku = F.coalesce(F.col("__known_user"), F.lit(False))
     km = F.coalesce(F.col("__known_movie"), F.lit(False))
-    month = F.trunc(F.to_date("requested_at"), "month")
+    month = utc_month("requested_at")
     return requests.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("user_id", "movie_id").alias("distinct_pairs"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ratingscope.functions.dates import utc_date
 from ratingscope.sources.keyed import DEFAULT_BUCKETS, KeyedTable, table_name
 from ratingscope.sources.tables import RATING_SCHEMA
 from ratingscope.streaming.common import BATCH_COLUMN, read_stream, start, upsert_into
@@ -30,7 +31,7 @@ DAILY_SCHEMA = T.StructType([
 
 def daily_counts(ratings: DataFrame) -> DataFrame:
     """Running (day, rows, ratings_sum, avg_rating) by UTC day of rating time."""
-    return (ratings.groupBy(F.to_date("rated_at").alias("day"))
+    return (ratings.groupBy(utc_date("rated_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("ratings_sum"))
             .withColumn("avg_rating", F.col("ratings_sum") / F.col("rows")))
 
@@ -60,7 +61,7 @@ def watermarked_counts(ratings: DataFrame, lateness: str) -> DataFrame:
     windowed = (ratings.withWatermark("rated_at", lateness)
                 .groupBy(F.window("rated_at", "1 day").alias("w"))
                 .agg(F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("ratings_sum")))
-    return windowed.select(F.to_date(F.col("w.start")).alias("day"), "rows", "ratings_sum",
+    return windowed.select(utc_date(F.col("w.start")).alias("day"), "rows", "ratings_sum",
                            (F.col("ratings_sum") / F.col("rows")).alias("avg_rating"))
 
 
