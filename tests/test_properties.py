@@ -234,3 +234,19 @@ def test_lsh_estimates_track_exact_cosine(spark, sf001):
             errors.append(abs(row.est_similarity - (a @ b) / (na * nb)))
     assert len(errors) > 0
     assert float(np.mean(errors)) < 0.2
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_business_by_id_returns_one_stored_record(spark, dataset):
+    from tests.conftest import data_root
+    data_dir = f"{data_root()}/{dataset}"
+    b = pd.read_parquet(f"{data_dir}/businesses.parquet")
+    records = {tuple(None if pd.isna(v) else v for v in r) for r in b.itertuples(index=False)}
+    smallest = min(b.business_id)
+    got = keyed_tables.business_by_id(spark, data_dir, location=scratch_dir()).collect()
+    assert len(got) == 1 and got[0].business_id == smallest and tuple(got[0]) in records
+    repeated = b.business_id.value_counts().index[0]
+    again = keyed_tables.business_by_id(spark, data_dir, business_id=repeated, location=scratch_dir()).collect()
+    assert len(again) == 1 and tuple(again[0]) in records
+    assert keyed_tables.business_by_id(spark, data_dir, business_id="no such id",
+                                       location=scratch_dir()).count() == 0
