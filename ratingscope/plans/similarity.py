@@ -58,16 +58,29 @@ def _rank_and_title(scored: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     return ranked.join(movies, "movie_id").select("movie_id", "title", "genres", "similarity", "rank")
 
 
-def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int = 5) -> DataFrame:
+def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int = 5,
+                   match: str = "exact", include_self: bool = False) -> DataFrame:
     """The k movies most similar to the probe by cosine of mean-centred dense vectors.
 
     Every cell is centred on the mean of the vector's non-zero cells, unrated
     zeros included; vectors are zero-padded to the longest length. The
     probe's single row is fetched (one vector), then all vectors are scored
     in one vectorised pass with no join.
+
+    ``match="exact"`` takes the vector whose id equals ``movie_id``;
+    ``match="contains"`` takes the smallest id whose decimal text contains
+    it (so 1 also finds 11 when there is no 1). ``include_self`` keeps the
+    probe among the scored movies; with ``match="contains"`` and ``k=6``
+    this is the listing of the probe followed by its five nearest movies.
     """
     padded, _ = padded_vectors(tables.item_vectors(spark, data_dir))
-    probe = padded.where(F.col("movie_id") == movie_id).select("v").first()
+    if match == "exact":
+        found = padded.where(F.col("movie_id") == movie_id)
+    elif match == "contains":
+        found = padded.where(F.col("movie_id").cast("string").contains(str(movie_id)))
+    else:
+        raise ValueError(f"unknown match: {match}")
+    probe = found.orderBy("movie_id").select("movie_id", "v").first()
     movies = tables.movies(spark, data_dir)
     empty = spark.createDataFrame([], "movie_id bigint, similarity double")
     if probe is None:
@@ -76,8 +89,8 @@ def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int
     _, rated, norm = _centre(p[None, :])
     if rated[0] == 0 or norm[0] == 0:
         return _rank_and_title(empty, movies, k)
-    scored = (padded.where(F.col("movie_id") != movie_id)
-              .select("movie_id", dense_cosine_to(p)("v").alias("similarity"))
+    candidates = padded if include_self else padded.where(F.col("movie_id") != probe["movie_id"])
+    scored = (candidates.select("movie_id", dense_cosine_to(p)("v").alias("similarity"))
               .where(F.col("similarity").isNotNull()))
     return _rank_and_title(scored, movies, k)
 

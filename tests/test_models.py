@@ -171,3 +171,14 @@ def test_seed_sample_is_reproducible_and_distinct(spark, sf001):
     assert len({r.movie_id for r in a}) == 10
     c = clustering.sample_seed_movies(spark, sf001, k=1000, seed=7).count()
     assert c == len(pd.read_parquet(f"{sf001}/item_vectors.parquet"))
+
+
+def test_constant_start_first_user_solve_matches_numpy(spark, sf001):
+    r = _ratings(sf001)
+    got = {row.user_id: row.factors
+           for row in factorization.als_first_user_solve(spark, sf001, init="constant").collect()}
+    for uid in np.sort(r.user_id.unique())[:50]:
+        m = r.user_id.to_numpy() == uid
+        y = np.full((int(m.sum()), 5), 0.5)
+        x = np.linalg.solve(y.T @ y + np.eye(5), y.T @ r.rating.to_numpy()[m])
+        np.testing.assert_allclose(got[uid], x, rtol=1e-9, atol=1e-12)
