@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from ratingscope.functions.vectors import nonzero, total
 from ratingscope.operators.pairs import pair_gram
+from ratingscope.session import cut_lineage
 from ratingscope.operators.relational import top_k, top_k_per_group
 from ratingscope.plans.clustering import padded_vectors
 from ratingscope.plans.ratings import cells
@@ -131,7 +132,10 @@ def item_item_top_neighbors(spark: SparkSession, data_dir: str, k: int = 10, min
     catalogue (see ``pair_gram``); norms are over each movie's full set of
     raters.
     """
-    centred, norms = centred_cells(tables.ratings(spark, data_dir))
+    centred, _ = centred_cells(tables.ratings(spark, data_dir))
+    # Read three times (cell and item counts, tiles, norms): saved once to the checkpoint folder.
+    centred = cut_lineage(centred)
+    norms = centred.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
     gram = pair_gram(centred.select(F.col("user_id").alias("member"), F.col("movie_id").alias("item"),
                                     F.col("c").alias("value")))
     gram = gram.where(F.col("common") >= min_common)
