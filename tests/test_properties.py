@@ -269,3 +269,13 @@ def test_contains_probe_lists_itself_then_its_nearest(spark):
     assert abs(literal[0].similarity - 1.0) < 1e-12
     assert 50 not in [r.movie_id for r in literal]
     assert similarity.similar_movies(spark, folder, movie_id=1).count() == 0
+
+
+@pytest.mark.parametrize("chunk", [2, 5])
+def test_lsh_split_buckets_give_the_same_candidates(spark, sf001, chunk):
+    def rows(df):
+        return sorted((r.movie_id, r.candidate_id, r.bands, round(r.est_similarity, 12)) for r in df.collect())
+
+    whole = rows(approximate.approx_similar_movies_lsh(spark, sf001))
+    split = rows(approximate.approx_similar_movies_lsh(spark, sf001, bucket_chunk=chunk))
+    assert whole and split == whole
