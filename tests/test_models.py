@@ -182,3 +182,23 @@ def test_constant_start_first_user_solve_matches_numpy(spark, sf001):
         y = np.full((int(m.sum()), 5), 0.5)
         x = np.linalg.solve(y.T @ y + np.eye(5), y.T @ r.rating.to_numpy()[m])
         np.testing.assert_allclose(got[uid], x, rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("cells", [16 * 1024 * 1024, 7, 1])
+def test_top_unrated_scoring_matches_brute_force(monkeypatch, cells):
+    monkeypatch.setattr(factorization, "SCORE_CELLS", cells)
+    rng = np.random.default_rng(3)
+    ids = np.array([40, 7, 12, 3, 25, 31, 9], dtype=np.int64)
+    matrix = rng.integers(-2, 3, size=(len(ids), 2)).astype(np.float64)   # small integers: many ties
+    users = pd.DataFrame({
+        "user_id": np.arange(1, 7, dtype=np.int64),
+        "factors": [rng.integers(-2, 3, size=2).astype(np.float64) for _ in range(6)],
+        "rated": [[7, 3], None, list(ids), [99], [], [25]],
+    })
+    out = pd.concat(list(factorization._top_unrated(ids, matrix, 3)([users.iloc[:4], users.iloc[4:]])))
+    for row in users.itertuples():
+        rated = set(row.rated or [])
+        scored = sorted((-float(np.dot(row.factors, matrix[i])), int(m)) for i, m in enumerate(ids) if m not in rated)
+        expected = [(m, -s) for s, m in scored[:3]]
+        got = [(r.movie_id, r.prediction) for r in out[out.user_id == row.user_id].itertuples()]
+        assert got == expected
