@@ -103,7 +103,10 @@ class KeyedTable:
     def _publish(self, rows: DataFrame) -> None:
         path = self._version_path()
         if self.cluster_by:
-            rows = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
+            # The key follows the clustering columns in the ranges so that a clustering column
+            # with few values (a star rating) still splits into as many tasks as the data needs.
+            rows = (rows.repartitionByRange(*self.cluster_by, *self.key)
+                    .sortWithinPartitions(*self.cluster_by))
         rows.write.mode("errorifexists").parquet(path)
         self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified}")
@@ -127,8 +130,11 @@ class KeyedTable:
         stored = self.spark.table(self.qualified).where(F.col(BUCKET).isin(touched))
         merged = self.merged(new, stored).withColumn(BUCKET, self.bucket_of())
         path = self._version_path()
-        if self.cluster_by:
-            merged = merged.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        # Ranges over (bucket, clustering columns, key): each task writes into one or two bucket
+        # folders, so the file count follows the number of tasks rather than tasks times buckets,
+        # and a large bucket is still split over several tasks.
+        ranges = [BUCKET] + self.cluster_by + self.key
+        merged = merged.repartitionByRange(*ranges).sortWithinPartitions(BUCKET, *self.cluster_by)
         merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
         existing = {int(r[0].split("=", 1)[1]) for r in
                     self.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect()}

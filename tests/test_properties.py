@@ -279,3 +279,19 @@ def test_lsh_split_buckets_give_the_same_candidates(spark, sf001, chunk):
     whole = rows(approximate.approx_similar_movies_lsh(spark, sf001))
     split = rows(approximate.approx_similar_movies_lsh(spark, sf001, bucket_chunk=chunk))
     assert whole and split == whole
+
+
+def test_bucketed_load_writes_few_files_per_bucket(spark, sf001):
+    location = scratch_dir()
+    table = feeds.review_table(spark, location, name="review_files")
+    rows, _ = feeds.review_rows_for_table(feeds.read_review_feed(spark, sf001))
+    # Keep every shuffle partition, as on large data, so each write task is visible.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.create().load(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [os.path.join(d, f) for d, _, names in os.walk(location) for f in names if f.endswith(".parquet")]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 0 < len(files) <= tasks + table.buckets
+    assert table.read().count() == rows.distinct().count()
