@@ -272,12 +272,14 @@ def test_contains_probe_lists_itself_then_its_nearest(spark):
 
 
 @pytest.mark.parametrize("chunk", [2, 5])
-def test_lsh_split_buckets_give_the_same_candidates(spark, sf001, chunk):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_lsh_split_buckets_give_the_same_candidates(spark, dataset, chunk):
     def rows(df):
         return sorted((r.movie_id, r.candidate_id, r.bands, round(r.est_similarity, 12)) for r in df.collect())
 
-    whole = rows(approximate.approx_similar_movies_lsh(spark, sf001))
-    split = rows(approximate.approx_similar_movies_lsh(spark, sf001, bucket_chunk=chunk))
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/{dataset}"
+    whole = rows(approximate.approx_similar_movies_lsh(spark, data_dir))
+    split = rows(approximate.approx_similar_movies_lsh(spark, data_dir, bucket_chunk=chunk))
     assert whole and split == whole
 
 
