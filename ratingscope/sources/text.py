@@ -88,14 +88,22 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return parse_fields(spark.read.text(path), "::", RATING_TEXT_SCHEMA, at_least=3)
 
 
-def read_item_vectors(spark: SparkSession, path: str) -> DataFrame:
-    """Space-separated ``movie_id cell cell ...`` lines as (movie_id, cells)."""
+def read_item_vectors(spark: SparkSession, path: str, long: bool = False) -> DataFrame:
+    """Space-separated ``movie_id cell cell ...`` lines as (movie_id, cells).
+
+    With ``long``, one row per cell instead: (movie_id, position, value),
+    positions counted from 0 and every cell kept, unrated zeros included.
+    """
     parts = F.split(F.trim(F.col("value")), " +")
-    return (spark.read.text(path)
+    wide = (spark.read.text(path)
             .where(F.trim(F.col("value")) != "")
             .select(F.get(parts, 0).try_cast("bigint").alias("movie_id"),
                     F.transform(F.slice(parts, 2, F.size(parts) - 1),
                                 lambda x: x.try_cast("double")).alias("cells")))
+    if not long:
+        return wide
+    return wide.select("movie_id", F.posexplode("cells").alias("position", "value")).select(
+        "movie_id", F.col("position").cast("bigint").alias("position"), "value")
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -113,3 +113,15 @@ def test_item_vectors_and_delimited_round_trip(spark):
     write_delimited(reviews, out, "^")
     back = read_reviews(spark, out)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, reviews.collect()))
+
+
+def test_item_vectors_long_form_regroups_to_the_wide_form(spark):
+    path = _write(VECTOR_LINES + ["12"])
+    wide = {r.movie_id: r.cells for r in read_item_vectors(spark, path).collect()}
+    cells = read_item_vectors(spark, path, long=True).collect()
+    assert len(cells) == sum(len(c) for c in wide.values())
+    regrouped = {}
+    for r in sorted(cells, key=lambda r: (r.movie_id, r.position)):
+        regrouped.setdefault(r.movie_id, []).append(r.value)
+    assert regrouped == {m: c for m, c in wide.items() if c}
+    assert wide[12] == []
