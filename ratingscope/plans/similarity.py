@@ -17,27 +17,38 @@ from ratingscope.plans.ratings import cells
 from ratingscope.sources import tables
 
 
-def _centre(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows minus the mean of their non-zero cells; also the rated counts and centred norms."""
-    rated = (x != 0).sum(axis=1)
+CENTRES = ("all", "observed")
+
+
+def _centre(x: np.ndarray, center: str = "all") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows minus the mean of their non-zero cells; also the rated counts and centred norms.
+
+    ``center="all"`` shifts every cell, unrated zeros included;
+    ``center="observed"`` shifts only the rated (non-zero) cells and leaves
+    unrated cells at 0.
+    """
+    rated_cells = x != 0
+    rated = rated_cells.sum(axis=1)
     mean = np.where(rated > 0, x.sum(axis=1) / np.maximum(rated, 1), 0.0)
     c = x - mean[:, None]
+    if center == "observed":
+        c = np.where(rated_cells, c, 0.0)
     return c, rated, np.sqrt((c * c).sum(axis=1))
 
 
-def dense_cosine_to(probe: np.ndarray):
+def dense_cosine_to(probe: np.ndarray, center: str = "all"):
     """A pandas UDF: cosine of each mean-centred vector with the centred ``probe``.
 
     Null for vectors without a rated cell or with a zero centred norm.
     """
-    pc, _, pn = _centre(probe[None, :])
+    pc, _, pn = _centre(probe[None, :], center)
     pc, pn = pc[0], float(pn[0])
 
     @F.pandas_udf(T.DoubleType())
     def cosine(v: pd.Series) -> pd.Series:
         if len(v) == 0:
             return pd.Series([], dtype=np.float64)
-        c, rated, norm = _centre(np.stack(v.to_numpy()))
+        c, rated, norm = _centre(np.stack(v.to_numpy()), center)
         ok = (rated > 0) & (norm > 0)
         sim = (c @ pc) / np.where(ok, norm * pn, 1.0)
         return pd.Series(sim).where(ok, None)
@@ -60,11 +71,12 @@ def _rank_and_title(scored: DataFrame, movies: DataFrame, k: int) -> DataFrame:
 
 
 def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int = 5,
-                   match: str = "exact", include_self: bool = False) -> DataFrame:
+                   match: str = "exact", include_self: bool = False, center: str = "all") -> DataFrame:
     """The k movies most similar to the probe by cosine of mean-centred dense vectors.
 
-    Every cell is centred on the mean of the vector's non-zero cells, unrated
-    zeros included; vectors are zero-padded to the longest length. The
+    Each vector is centred on the mean of its non-zero cells: every cell,
+    unrated zeros included, with ``center="all"``; only the rated cells with
+    ``center="observed"``. Vectors are zero-padded to the longest length. The
     probe's single row is fetched (one vector), then all vectors are scored
     in one vectorised pass with no join.
 
@@ -74,6 +86,8 @@ def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int
     probe among the scored movies; with ``match="contains"`` and ``k=6``
     this is the listing of the probe followed by its five nearest movies.
     """
+    if center not in CENTRES:
+        raise ValueError(f"unknown center: {center}")
     padded, _ = padded_vectors(tables.item_vectors(spark, data_dir))
     if match == "exact":
         found = padded.where(F.col("movie_id") == movie_id)
@@ -87,11 +101,11 @@ def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int
     if probe is None:
         return _rank_and_title(empty, movies, k)
     p = np.asarray(probe["v"], dtype=np.float64)
-    _, rated, norm = _centre(p[None, :])
+    _, rated, norm = _centre(p[None, :], center)
     if rated[0] == 0 or norm[0] == 0:
         return _rank_and_title(empty, movies, k)
     candidates = padded if include_self else padded.where(F.col("movie_id") != probe["movie_id"])
-    scored = (candidates.select("movie_id", dense_cosine_to(p)("v").alias("similarity"))
+    scored = (candidates.select("movie_id", dense_cosine_to(p, center)("v").alias("similarity"))
               .where(F.col("similarity").isNotNull()))
     return _rank_and_title(scored, movies, k)
 

@@ -72,7 +72,8 @@ def test_lsh_candidates_are_ordered_pairs_with_valid_estimates(spark, sf001):
         assert r.movie_id < r.candidate_id and r.bands >= 1 and -1.0 <= r.est_similarity <= 1.0
 
 
-def test_similar_movies_matches_numpy_for_a_rated_probe(spark, sf001):
+@pytest.mark.parametrize("center", ["all", "observed"])
+def test_similar_movies_matches_numpy_for_a_rated_probe(spark, sf001, center):
     vec = pd.read_parquet(f"{sf001}/item_vectors.parquet")
     width = vec.cells.map(len).max()
     x = {r.movie_id: np.pad(np.asarray(r.cells, float), (0, width - len(r.cells))) for r in vec.itertuples()}
@@ -80,7 +81,9 @@ def test_similar_movies_matches_numpy_for_a_rated_probe(spark, sf001):
 
     def centred(v):
         nz = v[v != 0]
-        return None if not len(nz) else v - nz.mean()
+        if not len(nz):
+            return None
+        return v - nz.mean() if center == "all" else np.where(v != 0, v - nz.mean(), 0.0)
 
     pc = centred(x[probe])
     sims = []
@@ -91,7 +94,7 @@ def test_similar_movies_matches_numpy_for_a_rated_probe(spark, sf001):
         sims.append((-(c @ pc) / (np.linalg.norm(c) * np.linalg.norm(pc)), m))
     expected = [m for _, m in sorted(sims)[:5]]
     movies = set(pd.read_parquet(f"{sf001}/movies.parquet").movie_id)
-    got = similarity.similar_movies(spark, sf001, movie_id=probe).orderBy("rank").collect()
+    got = similarity.similar_movies(spark, sf001, movie_id=probe, center=center).orderBy("rank").collect()
     assert [r.movie_id for r in got] == [m for m in expected if m in movies]
 
 
