@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import toxicity
+from ratingscope.llm import language, quality, toxicity
 from ratingscope.llm.common import fold, read
 
 
@@ -17,3 +17,23 @@ def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          toxicity.toxicity_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Quality of every document; labels of a fifth of them are held out of the fit for measurement."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = fold("doc_id", 5) == 0
+    model = quality.fit_quality(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         quality.quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language mixture of every document; a third of them is held out of the counts for measurement."""
+    docs = read(spark, data_dir, "documents")
+    held_out = fold("doc_id", 3) == 1
+    model = language.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"),
+                        language.identify_language("text", model).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
