@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import language, quality, toxicity
+from ratingscope.llm import language, main_text, packing, quality, toxicity
 from ratingscope.llm.common import fold, read
 
 
@@ -37,3 +37,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"),
                         language.identify_language("text", model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, window: int = 2048) -> DataFrame:
+    """All documents as token pieces, each with its sequence and its offset there."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), window)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every stored web page."""
+    pages = read(spark, data_dir, "pages")
+    return (pages.select("page_id", "url", main_text.extract_main_text("html").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
