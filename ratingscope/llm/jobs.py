@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import language, main_text, packing, quality, toxicity
+from ratingscope.llm import language, main_text, packing, quality, repeats, toxicity
 from ratingscope.llm.common import fold, read
 
 
@@ -49,3 +49,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read(spark, data_dir, "pages")
     return (pages.select("page_id", "url", main_text.extract_main_text("html").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:
+    """Per document, how many words lie in passages seen earlier, and a digest of the words kept."""
+    kept = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), window)
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
