@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import language, main_text, packing, quality, repeats, toxicity
+from ratingscope.llm import language, main_text, nearest, packing, quality, repeats, toxicity
 from ratingscope.llm.common import fold, read
 
 
@@ -56,3 +56,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str, window: int =
     kept = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), window)
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, neighbours: int = 20, every: int = 20) -> DataFrame:
+    """For each vector whose id is divisible by ``every``, its nearest among all other vectors."""
+    vectors = nearest.usable(read(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), neighbours)
