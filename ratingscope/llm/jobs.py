@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import language, main_text, nearest, packing, quality, repeats, toxicity
+from ratingscope.llm import language, main_text, nearest, ngram_join, packing, quality, repeats, toxicity
 from ratingscope.llm.common import fold, read
 
 
@@ -62,3 +62,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, neighbours: int = 2
     """For each vector whose id is divisible by ``every``, its nearest among all other vectors."""
     vectors = nearest.usable(read(spark, data_dir, "embeddings"), "vec_id", "embedding")
     return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), neighbours)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str, words: int = 3, similarity: float = 0.9) -> DataFrame:
+    """Every document with the least doc_id of its group of near copies."""
+    return ngram_join.near_duplicate_groups(read(spark, data_dir, "documents"), words, similarity)

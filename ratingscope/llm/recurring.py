@@ -1,0 +1,40 @@
+"""A fixed-size filter for hashes that occur more than once in the corpus."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BLOCK = 1 << 16
+
+
+class RecurringFilter:
+    """A bit for each range of 64-bit hashes, set if it holds a recurring one.
+
+    Its size does not depend on the data. A hash that merely shares its bit with
+    a recurring one also passes, which costs some traffic and never a result;
+    choose more ``bits`` for a corpus with billions of recurring hashes.
+    """
+
+    def __init__(self, hashes: DataFrame, column: str, bits: int = 27):
+        """``hashes`` holds each recurring hash once, as a long."""
+        bit = F.shiftrightunsigned(column, 64 - bits)
+
+        def filled(batch: pd.DataFrame) -> pd.DataFrame:
+            bitmap = np.zeros(BLOCK, dtype=bool)
+            bitmap[batch["at"]] = True
+            return pd.DataFrame({"block": [batch["block"].iloc[0]], "bitmap": [np.packbits(bitmap).tobytes()]})
+
+        blocks = (hashes.select((bit / BLOCK).cast("int").alias("block"), (bit % BLOCK).cast("int").alias("at"))
+                  .distinct().groupBy("block").applyInPandas(filled, "block int, bitmap binary"))
+        bitmap = np.zeros(((1 << bits) // BLOCK, BLOCK // 8), dtype=np.uint8)
+        for row in blocks.toLocalIterator():
+            bitmap[row["block"]] = np.frombuffer(row["bitmap"], np.uint8)
+        self.bits, self.bitmap = bits, hashes.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+
+    def passes(self, values: np.ndarray) -> np.ndarray:
+        """Whether each unsigned 64-bit hash may recur."""
+        at = (values >> np.uint64(64 - self.bits)).astype(np.int64)
+        return (self.bitmap.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)

@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.llm.recurring import RecurringFilter
 from ratingscope.session import cut_lineage
 
 GRAM = 3
-FILTER_BLOCK = 1 << 16
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -67,12 +67,10 @@ def minimiser_places(words: list[bytes], window: int) -> np.ndarray:
     return triples[triples == around]
 
 
-def _recurring(docs: DataFrame, window: int, bits: int, hot_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """A bit map of the minimisers that occur more than once, and the very frequent ones.
+def _recurring(docs: DataFrame, window: int, hot_share: float) -> tuple[RecurringFilter, np.ndarray]:
+    """A filter for minimisers that stand in more than one place, and the very frequent ones.
 
-    All documents count. The bit map has a fixed size; a minimiser that merely
-    shares its bit with a recurring one causes some needless traffic, never a
-    wrong result. At most ``1 / hot_share`` minimisers are returned as frequent.
+    All documents count. At most ``1 / hot_share`` minimisers are returned as frequent.
     """
     def minimisers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -80,29 +78,14 @@ def _recurring(docs: DataFrame, window: int, bits: int, hot_share: float) -> tup
             values, n = np.unique(np.concatenate(found) if found else np.empty(0, np.uint64), return_counts=True)
             yield pd.DataFrame({"minimiser": values.view(np.int64), "n": n})
 
-    counts = (docs.select("text").mapInPandas(minimisers, "minimiser long, n long")
-              .groupBy("minimiser").agg(F.sum("n").alias("n")).where(F.col("n") > 1))
-    counts = cut_lineage(counts)
+    counts = cut_lineage(docs.select("text").mapInPandas(minimisers, "minimiser long, n long")
+                         .groupBy("minimiser").agg(F.sum("n").alias("n")).where(F.col("n") > 1))
     total = counts.agg(F.sum("n")).first()[0] or 0
     hot = counts.where(F.col("n") > max(1000.0, hot_share * total)).select("minimiser").toPandas()["minimiser"]
-    bit = F.shiftrightunsigned("minimiser", 64 - bits)
-    block = (bit / FILTER_BLOCK).cast("int")
+    return RecurringFilter(counts, "minimiser"), np.sort(hot.to_numpy(np.int64).view(np.uint64))
 
-    def filled(batch: pd.DataFrame) -> pd.DataFrame:
-        bitmap = np.zeros(FILTER_BLOCK, dtype=bool)
-        bitmap[batch["at"]] = True
-        return pd.DataFrame({"block": [batch["block"].iloc[0]], "bitmap": [np.packbits(bitmap).tobytes()]})
 
-    blocks = (counts.select(block.alias("block"), (bit % FILTER_BLOCK).cast("int").alias("at")).distinct()
-              .groupBy("block").applyInPandas(filled, "block int, bitmap binary"))
-    bitmap = np.zeros(((1 << bits) // FILTER_BLOCK, FILTER_BLOCK // 8), dtype=np.uint8)
-    for row in blocks.toLocalIterator():
-        bitmap[row["block"]] = np.frombuffer(row["bitmap"], np.uint8)
-    return bitmap.reshape(-1), np.sort(hot.to_numpy(np.int64).view(np.uint64))
-
-
-def repeated_spans(docs: DataFrame, window: int = 20, bits: int = 27, hot_share: float = 0.001,
-                   salts: int = 64) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 20, hot_share: float = 0.001, salts: int = 64) -> DataFrame:
     """Word spans (doc_id, text_hash, first, last) covered by windows that occur earlier.
 
     ``docs`` has doc_id, text_hash and text. Earlier means a smaller (doc_id,
@@ -110,19 +93,15 @@ def repeated_spans(docs: DataFrame, window: int = 20, bits: int = 27, hot_share:
     minimiser are dealt to ``salts`` tasks by document; each of them passes on
     the first occurrence it knows of a window, and these are compared again.
     """
-    spark = docs.sparkSession
-    bitmap, hot = _recurring(docs, window, bits, hot_share)
-    shared = spark.sparkContext.broadcast((bitmap, hot))
+    recurring, frequent = _recurring(docs, window, hot_share)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        recurring, frequent = shared.value
         for batch in batches:
             rows = []
             for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
                 words = words_of(text)
                 values, first, n = packed_runs(words, window)
-                at = (values >> np.uint64(64 - bits)).astype(np.int64)
-                kept = np.flatnonzero(recurring[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1)
+                kept = np.flatnonzero(recurring.passes(values))
                 is_hot = np.isin(values[kept], frequent)
                 salt = np.where(is_hot, text_hash % salts, 0)
                 keys = (values[kept] + salt.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
