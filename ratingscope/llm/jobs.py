@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import language, main_text, nearest, ngram_join, packing, quality, repeats, toxicity
+from ratingscope.llm import (language, main_text, nearest, ngram_join, packing, piece_lattice, quality,
+                             repeats, toxicity)
 from ratingscope.llm.common import fold, read
 
 
@@ -67,3 +68,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, neighbours: int = 2
 def near_duplicate_documents(spark: SparkSession, data_dir: str, words: int = 3, similarity: float = 0.9) -> DataFrame:
     """Every document with the least doc_id of its group of near copies."""
     return ngram_join.near_duplicate_groups(read(spark, data_dir, "documents"), words, similarity)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, with a digest of the text decoded from them."""
+    encoded = piece_lattice.encode(read(spark, data_dir, "documents"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
+                          F.sha2(piece_lattice.decode("ids"), 256).alias("decoded_sha256"))
