@@ -1,4 +1,4 @@
-"""A fixed-size filter for hashes that occur more than once in the corpus."""
+"""A fixed-size filter that tells which 64-bit hashes may belong to a set."""
 
 from __future__ import annotations
 
@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 BLOCK = 1 << 16
 
 
-class RecurringFilter:
-    """A bit for each range of 64-bit hashes, set if it holds a recurring one.
+class HashFilter:
+    """A bit for each range of 64-bit hashes, set if the range holds a member.
 
     Its size does not depend on the data. A hash that merely shares its bit with
-    a recurring one also passes, which costs some traffic and never a result;
-    choose more ``bits`` for a corpus with billions of recurring hashes.
+    a member also passes, which costs some traffic and never a result; choose
+    more ``bits`` for sets of billions.
     """
 
     def __init__(self, hashes: DataFrame, column: str, bits: int = 27):
-        """``hashes`` holds each recurring hash once, as a long."""
+        """``hashes`` holds the members as longs."""
         bit = F.shiftrightunsigned(column, 64 - bits)
 
         def filled(batch: pd.DataFrame) -> pd.DataFrame:
@@ -35,6 +35,6 @@ class RecurringFilter:
         self.bits, self.bitmap = bits, hashes.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
 
     def passes(self, values: np.ndarray) -> np.ndarray:
-        """Whether each unsigned 64-bit hash may recur."""
+        """Whether each unsigned 64-bit hash may be a member."""
         at = (values >> np.uint64(64 - self.bits)).astype(np.int64)
         return (self.bitmap.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)

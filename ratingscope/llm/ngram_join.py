@@ -11,6 +11,7 @@ left is checked exactly.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.llm.components import connected_components
-from ratingscope.llm.recurring import RecurringFilter
+from ratingscope.llm.hash_filter import HashFilter
 from ratingscope.session import cut_lineage
 
-SKETCH_WORDS = 4
+SKETCH_BITS = 1024
 SIGNED = "id long, n int, digest binary, sketch binary, first binary"
 KEYED = "key long, id long, n int, sketch binary, component long"
 MOST_SUBSETS = 36
@@ -51,23 +52,29 @@ def shingle_set(text: str | None, words: int) -> tuple[np.ndarray, np.ndarray]:
     return values, length[at]
 
 
-def first_elements(size: int, similarity: float) -> int:
-    """How many first elements of a set must be looked at to share one with any match."""
-    return size - math.ceil(similarity * size - 1e-9) + 1
+def shared_elements(size):
+    """How many of its first elements a large set must share with a match: more, the larger it is."""
+    return 1 + size // 100
+
+
+def first_elements(size: int, similarity: float, shared: int = 1) -> int:
+    """How many first elements of a set must be looked at to share ``shared`` of them with any match."""
+    return size - math.ceil(similarity * size - 1e-9) + shared
 
 
 def _signature(text: str | None, words: int, similarity: float) -> tuple[int, bytes, bytes, bytes]:
-    """(size, digest, sketch, first elements and one more) of a text's set."""
+    """(size, digest, sketch, first elements) of a text's set."""
     values, length = shingle_set(text, words)
     if not len(values):
         return 0, b"", b"", b""
     # Long n-grams are rare; taking them first keeps the lists of documents under a key short.
-    first = values[np.lexsort((values, -length))][:first_elements(len(values), similarity) + 1]
-    bits = np.bincount((values >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    usual = first_elements(len(values), similarity, max(2, shared_elements(len(values))))
+    first = values[np.lexsort((values, -length))][:usual]
+    bits = np.bincount((values >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
     return (len(values), xxhash.xxh3_128_digest(values.tobytes()), np.packbits(bits.astype(bool)).tobytes(), first.tobytes())
 
 
-def _keys(n: int, first: np.ndarray, similarity: float, small: int, recurring: RecurringFilter) -> np.ndarray:
+def _keys(n: int, first: np.ndarray, similarity: float, small: int, recurring: HashFilter) -> np.ndarray:
     """Keys of a set: pairs of first elements up to size ``small``, single ones from just below it.
 
     Elements that no other set has among its first are left out, as nothing could meet there.
@@ -75,11 +82,11 @@ def _keys(n: int, first: np.ndarray, similarity: float, small: int, recurring: R
     again = recurring.passes(first)
     keys = [first[:0]]
     if n <= small:
-        pairs = np.sort(first[again])
+        pairs = np.sort(first[:first_elements(n, similarity, 2)][again[:first_elements(n, similarity, 2)]])
         a, b = np.triu_indices(len(pairs), 1)
         keys.append(pairs[a] * np.uint64(3) ^ pairs[b] * np.uint64(5))
     if n > similarity * small:
-        usual = first_elements(n, similarity)
+        usual = first_elements(n, similarity, shared_elements(n))
         keys.append(first[:usual][again[:usual]])
     return np.concatenate(keys)
 
@@ -97,29 +104,47 @@ def _candidates(keyed: DataFrame, similarity: float, all_pairs: bool) -> DataFra
 
     Without ``all_pairs`` a document is paired only with the first one that it may
     resemble, which already links most groups. With it, every pair counts, but
-    only across the components found so far.
+    only across the components found so far. Large sets must meet several times.
     """
     slack = (1 - similarity) / (1 + similarity)
 
-    def close(n: np.ndarray, sketches: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
-        differ = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1)
-        sizes = n[others] + n[i]
-        return ((np.minimum(n[others], n[i]) >= similarity * np.maximum(n[others], n[i]) - 1e-9)
-                & (differ <= slack * sizes + 1e-9))
-
-    def met(group: list[tuple]) -> Iterator[tuple[int, int]]:
+    def met(group: list[list]) -> Iterator[tuple[int, int, int]]:
+        """Pairs of one key, each with the number of keys it must meet under.
+
+        Short lists are compared by plain integers, long ones as arrays.
+        """
+        if len(group) <= 12:
+            left = [(i, n, int.from_bytes(sketch), component) for i, n, sketch, component in group]
+            while len(left) > 1:
+                (i, n, sketch, component), *left = left
+                near = [component != c and min(n, m) >= similarity * max(n, m) - 1e-9
+                        and (sketch ^ other).bit_count() <= slack * (n + m) + 1e-9 for _, m, other, c in left]
+                yield from ((i, row[0], shared_elements(min(n, row[1]))) for row, fits in zip(left, near) if fits)
+                if not all_pairs:
+                    left = [row for row, fits in zip(left, near) if not fits]
+            return
         ids, n, component = (np.array([row[i] for row in group]) for i in (0, 1, 3))
         sketches = np.frombuffer(b"".join(row[2] for row in group), np.uint64).reshape(len(group), -1)
         left = np.arange(len(group))
         while len(left) > 1:
             i, left = left[0], left[1:]
-            near = close(n, sketches, i, left) & (component[left] != component[i])
-            yield from ((int(ids[i]), int(ids[j])) for j in left[near])
+            fits = ((component[left] != component[i])
+                    & (np.minimum(n[left], n[i]) >= similarity * np.maximum(n[left], n[i]) - 1e-9))
+            tried = left[fits]
+            differ = np.bitwise_count(sketches[tried] ^ sketches[i]).sum(axis=1)
+            fits[fits] = differ <= slack * (n[tried] + n[i]) + 1e-9
+            near = left[fits]
+            yield from zip([int(ids[i])] * len(near), ids[near].tolist(), shared_elements(np.minimum(n[near], n[i])).tolist())
             if not all_pairs:
-                left = left[~near]
+                left = left[~fits]
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, group, found = None, [], set()
+        key, group, found = None, [], Counter()
+
+        def counted() -> pd.DataFrame:
+            rows = [(*pair, times) for pair, times in found.items()]
+            return pd.DataFrame(rows, columns=["a", "b", "needed", "times"], dtype="int64")
+
         for batch in batches:
             for at, *row in zip(*(batch[c] for c in ("key", "id", "n", "sketch", "component"))):
                 if at != key:
@@ -127,18 +152,29 @@ def _candidates(keyed: DataFrame, similarity: float, all_pairs: bool) -> DataFra
                         found.update(met(group))
                     key, group = at, []
                 group.append(row)
-            yield pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
-            found = set()
-        yield pd.DataFrame(list(met(group)), columns=["a", "b"], dtype="int64")
+            if len(found) > 200_000:
+                yield counted()
+                found.clear()
+        found.update(met(group))
+        yield counted()
 
-    return (keyed.repartition("key").sortWithinPartitions("key", "id")
-            .mapInPandas(pairs, "a long, b long").distinct())
+    return cut_lineage(keyed.repartition("key").sortWithinPartitions("key", "id")
+                       .mapInPandas(pairs, "a long, b long, needed long, times long")
+                       .groupBy("a", "b", "needed").agg(F.sum("times").alias("times"))
+                       .where("times >= needed").select("a", "b"))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs whose sets, built again from the whole texts, are similar enough."""
+    """The pairs whose sets, built again from the whole texts, are similar enough.
+
+    Texts stay where they are: a filter of the ids in ``pairs`` picks them.
+    """
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = HashFilter(ids.select(F.xxhash64("id").alias("hash")), "hash")
+
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[wanted.passes(batch["hash"].to_numpy(np.int64).view(np.uint64))]
             yield pd.DataFrame({"id": batch["id"],
                                 "elements": [shingle_set(text, words)[0].tobytes() for text in batch["text"]]})
 
@@ -150,8 +186,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) ->
             return both >= similarity * (len(a) + len(b) - both) - 1e-9
         return pd.Series([test(a, b) for a, b in zip(left, right)], dtype=bool)
 
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    needed = cut_lineage(docs.join(ids, "id", "left_semi").mapInPandas(sets, "id long, elements binary"))
+    needed = cut_lineage(docs.withColumn("hash", F.xxhash64("id")).mapInPandas(sets, "id long, elements binary"))
     return (pairs.join(needed.select(F.col("id").alias("a"), F.col("elements").alias("left")), "a")
             .join(needed.select(F.col("id").alias("b"), F.col("elements").alias("right")), "b")
             .where(similar("left", "right")).select("a", "b"))
@@ -186,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
 
     single = cut_lineage(classes.select("first").mapInPandas(elements, "element long, n long")
                          .groupBy("element").agg(F.sum("n").alias("n")).where("n > 1"))
-    recurring = RecurringFilter(single, "element")
+    recurring = HashFilter(single, "element")
 
     def index(found: DataFrame | None, small: int) -> DataFrame:
         """Every key of every class, with the component it belongs to so far."""
@@ -206,9 +241,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
     lengths = single.agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("length")).first()["length"] or 1.0
     small = _small_size(sizes, lengths, similarity)
     text_of = texts.where("id is not null")
-    links = cut_lineage(_linked(_candidates(index(None, small), similarity, False), text_of, words, similarity))
+    tried = _candidates(index(None, small), similarity, False)
+    links = cut_lineage(_linked(tried, text_of, words, similarity))
     found = cut_lineage(connected_components(links))
-    more = cut_lineage(_linked(_candidates(index(found, small), similarity, True), text_of, words, similarity))
+    untried = _candidates(index(found, small), similarity, True).join(tried, ["a", "b"], "left_anti")
+    more = cut_lineage(_linked(cut_lineage(untried), text_of, words, similarity))
     if not more.isEmpty():
         found = cut_lineage(connected_components(links.union(more)))
     groups = (classes.select("digest", "id").join(found, "id", "left")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.recurring import RecurringFilter
+from ratingscope.llm.hash_filter import HashFilter
 from ratingscope.session import cut_lineage
 
 GRAM = 3
@@ -67,7 +67,7 @@ def minimiser_places(words: list[bytes], window: int) -> np.ndarray:
     return triples[triples == around]
 
 
-def _recurring(docs: DataFrame, window: int, hot_share: float) -> tuple[RecurringFilter, np.ndarray]:
+def _recurring(docs: DataFrame, window: int, hot_share: float) -> tuple[HashFilter, np.ndarray]:
     """A filter for minimisers that stand in more than one place, and the very frequent ones.
 
     All documents count. At most ``1 / hot_share`` minimisers are returned as frequent.
@@ -82,7 +82,7 @@ def _recurring(docs: DataFrame, window: int, hot_share: float) -> tuple[Recurrin
                          .groupBy("minimiser").agg(F.sum("n").alias("n")).where(F.col("n") > 1))
     total = counts.agg(F.sum("n")).first()[0] or 0
     hot = counts.where(F.col("n") > max(1000.0, hot_share * total)).select("minimiser").toPandas()["minimiser"]
-    return RecurringFilter(counts, "minimiser"), np.sort(hot.to_numpy(np.int64).view(np.uint64))
+    return HashFilter(counts, "minimiser"), np.sort(hot.to_numpy(np.int64).view(np.uint64))
 
 
 def repeated_spans(docs: DataFrame, window: int = 20, hot_share: float = 0.001, salts: int = 64) -> DataFrame:
