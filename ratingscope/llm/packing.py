@@ -10,9 +10,11 @@ plan depends on the histogram alone, so its size does not grow with the corpus.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,20 +34,26 @@ class _WordIds(dict):
     those of its words in order, and frequent words are encoded only once.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.tokenizer.encode_special_tokens = True
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encode the words not seen before, in one call."""
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Encode the words of some texts that were not seen before, in one call."""
         if len(self) > self.most:
             self.clear()
-        new = [word for word in words if word not in self]
+        new = list(set().union(*texts).difference(self))
         found = self.tokenizer.encode_batch_fast([word.decode("utf-8") for word in new], add_special_tokens=False)
-        self.update((word, np.array(ids.ids, dtype="<u4").tobytes()) for word, ids in zip(new, found))
+        self.update((word, struct.pack(f"<{len(ids)}I", *ids.ids)) for word, ids in zip(new, found))
+
+
+@cache
+def _word_ids(path: str) -> _WordIds:
+    """One table of word ids for each Python process, used by all tasks that run there."""
+    return _WordIds(path)
 
 
 def token_pieces(docs: DataFrame, window: int, end_id: int = 1, tokenizer_file: str | None = None) -> DataFrame:
@@ -59,13 +67,13 @@ def token_pieces(docs: DataFrame, window: int, end_id: int = 1, tokenizer_file:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = _WordIds(path)
+        known = _word_ids(path)
         for batch in batches:
             rows = []
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
                 texts = [(text or "").encode("utf-8", "replace").split() for text in part["text"]]
-                known.learn(set().union(*texts))
+                known.learn(texts)
                 for doc_id, words in zip(part["doc_id"], texts):
                     ids = b"".join(map(known.__getitem__, words)) + end
                     total = len(ids) // 4

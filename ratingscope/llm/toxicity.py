@@ -67,8 +67,25 @@ class FuzzyLexicon:
                 self.stems[node] = max(weight, self.stems.get(node, weight))
             else:
                 self.words[node] = (weight, edits)
-        self.start = frozenset({(0, 0)})
-        self.moves: dict[tuple[frozenset, str], frozenset] = {}
+        # States of the product automaton, numbered as texts reach them; number 0 is the start.
+        self.numbers: dict[frozenset, int] = {}
+        self.places: list[frozenset] = []
+        self.moves: list[dict[str, int]] = []
+        self.stem_found: list[float] = []
+        self.word_found: list[list[tuple[float, int]]] = []
+        self._number(frozenset({(0, 0)}))
+
+    def _number(self, places: frozenset) -> int:
+        """The number of a state; what it accepts is worked out once."""
+        if places not in self.numbers:
+            self.numbers[places] = len(self.places)
+            self.places.append(places)
+            self.moves.append({})
+            self.stem_found.append(max((self.stems.get(node, 0.0) for node, edits in places if not edits), default=0.0))
+            ended = [(self.words[node], edits) for node, edits in places if node in self.words]
+            self.word_found.append(sorted(((weight * 0.8 ** edits, edits) for (weight, allowed), edits in ended
+                                           if edits <= allowed), reverse=True))
+        return self.numbers[places]
 
     def _close(self, places: dict[int, int]) -> frozenset:
         """Add the places reached by leaving out letters of a term."""
@@ -81,14 +98,14 @@ class FuzzyLexicon:
                     todo.append((child, edits + 1))
         return frozenset(places.items())
 
-    def _move(self, state: frozenset, letter: str) -> frozenset:
+    def _move(self, state: int, letter: str) -> int:
         places: dict[int, int] = {}
 
         def reach(node: int, edits: int) -> None:
             if edits <= self.edits_below[node] and places.get(node, 9) > edits:
                 places[node] = edits
 
-        for node, edits in state:
+        for node, edits in self.places[state]:
             following = self.children[node].get(letter)
             if following is not None:
                 places[following] = min(edits, places.get(following, 9))
@@ -96,30 +113,22 @@ class FuzzyLexicon:
                 reach(node, edits + 1)
                 for child in self.children[node].values():
                     reach(child, edits + 1)
-        return self._close(places)
+        return self._number(self._close(places))
 
     def match(self, word: str) -> tuple[float, int] | None:
         """(weight, edits) of the best term for a lower-case word, or None."""
-        state, best = self.start, None
+        state, stem = 0, 0.0
         for letter in word:
-            key = (state, letter)
-            following = self.moves.get(key)
+            following = self.moves[state].get(letter)
             if following is None:
-                if len(self.moves) > 200_000:
-                    self.moves.clear()
-                following = self.moves[key] = self._move(state, letter)
+                following = self.moves[state][letter] = self._move(state, letter)
             state = following
-            if not state:
-                return best
-            for node, edits in state:
-                if edits == 0 and node in self.stems and (best is None or self.stems[node] > best[0]):
-                    best = (self.stems[node], 0)
-        for node, edits in state:
-            weight, allowed = self.words.get(node, (0.0, -1))
-            if edits <= allowed and not (edits and word in self.exempt):
-                found = (weight * 0.8 ** edits, edits)
-                best = max(best, found) if best else found
-        return best
+            if not self.places[state]:
+                return (stem, 0) if stem else None
+            if self.stem_found[state] > stem:
+                stem = self.stem_found[state]
+        found = [hit for hit in self.word_found[state] if not (hit[1] and word in self.exempt)]
+        return max([*found[:1], *([(stem, 0)] if stem else [])], default=None)
 
 
 class _Hits(dict):
