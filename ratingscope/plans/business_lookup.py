@@ -60,7 +60,7 @@ def business_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def businesses_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """First record of every business id that no review names."""
     business = tables.businesses(spark, data_dir)
-    reviewed = tables.reviews(spark, data_dir).select("business_id")
+    reviewed = tables.reviews(spark, data_dir).select("business_id").distinct()
     unreviewed = business.join(reviewed, "business_id", "left_anti")
     return first_record_per_key(unreviewed, "business_id", ["full_address", "categories"])
 
@@ -68,9 +68,9 @@ def businesses_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business id that matches no record: its review rows and whether trimming would match."""
     ids = tables.businesses(spark, data_dir).select("business_id").distinct()
-    reviews = tables.reviews(spark, data_dir)
-    orphans = (reviews.join(ids, "business_id", "left_anti")
-               .groupBy("business_id").agg(F.count(F.lit(1)).alias("rows")))
+    # Counting first leaves one row per id and task to shuffle, however popular a business is.
+    counted = tables.reviews(spark, data_dir).groupBy("business_id").agg(F.count(F.lit(1)).alias("rows"))
+    orphans = counted.join(ids, "business_id", "left_anti")
     trimmed = orphans.withColumn("__trimmed", F.trim(F.col("business_id")))
     known = ids.select(F.col("business_id").alias("__trimmed"), F.lit(True).alias("__known"))
     return (trimmed.join(known, "__trimmed", "left")

@@ -8,32 +8,32 @@ from pyspark.sql import types as T
 
 from ratingscope.session import new_work_dir
 from ratingscope.sources import tables
-from ratingscope.sources.keyed import DEFAULT_BUCKETS, KeyedTable, table_name
+from ratingscope.sources.keyed import KeyedTable, table_name
 from ratingscope.sources.tables import BUSINESS_SCHEMA, REVIEW_SCHEMA
 
 REVIEW_KEY = ["review_id", "user_id", "business_id", "stars"]
 
 
-def business_keyed(spark: SparkSession, location: str, database: str, name: str) -> KeyedTable:
+def business_keyed(spark: SparkSession, location: str, name: str) -> KeyedTable:
     """One stored row per business id: the record with the greatest (address, categories)."""
-    return KeyedTable(spark, database, name, BUSINESS_SCHEMA, ["business_id"], location,
-                      winner=["full_address", "categories"], buckets=DEFAULT_BUCKETS)
+    return KeyedTable(spark, name, BUSINESS_SCHEMA, ["business_id"], location,
+                      winner=["full_address", "categories"])
 
 
-def review_keyed(spark: SparkSession, location: str, database: str, name: str) -> KeyedTable:
+def review_keyed(spark: SparkSession, location: str, name: str) -> KeyedTable:
     """One stored row per distinct review row, clustered by stars for star lookups."""
-    return KeyedTable(spark, database, name, REVIEW_SCHEMA, REVIEW_KEY, location,
-                      cluster_by=["stars"], buckets=DEFAULT_BUCKETS)
+    return KeyedTable(spark, name, REVIEW_SCHEMA, REVIEW_KEY, location,
+                      cluster_by=["stars"])
 
 
 def business_by_id(spark: SparkSession, data_dir: str, business_id: str | None = None,
-                   location: str | None = None, database: str = "ratingscope") -> DataFrame:
+                   location: str | None = None) -> DataFrame:
     """Bulk-load businesses into a keyed table and fetch the stored record of one id.
 
     Without ``business_id`` the smallest stored id is fetched.
     """
     location = location or new_work_dir(spark, "business-table")
-    table = business_keyed(spark, location, database, table_name("business", location))
+    table = business_keyed(spark, location, table_name("business", location))
     table.create().load(tables.businesses(spark, data_dir))
     stored = table.read()
     if business_id is None:
@@ -43,14 +43,14 @@ def business_by_id(spark: SparkSession, data_dir: str, business_id: str | None =
 
 
 def reviews_with_stars(spark: SparkSession, data_dir: str, stars: float = 4.0, n: int = 10,
-                       location: str | None = None, database: str = "ratingscope") -> DataFrame:
+                       location: str | None = None) -> DataFrame:
     """Bulk-load reviews into a keyed table and fetch ``n`` stored reviews with ``stars``.
 
     Rows with null stars are not stored; exact repeats collapse, while a
     re-rated review is a second row.
     """
     location = location or new_work_dir(spark, "review-table")
-    table = review_keyed(spark, location, database, table_name("review", location))
+    table = review_keyed(spark, location, table_name("review", location))
     table.create().load(tables.reviews(spark, data_dir).where(F.col("stars").isNotNull()))
     return (table.lookup(stars=float(stars))
             .orderBy("review_id", "user_id", "business_id").limit(n))
@@ -66,16 +66,15 @@ LIFECYCLE_SCHEMA = T.StructType([
 
 
 def keyed_table_lifecycle(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Create a namespace and both keyed tables, load, reload, truncate and drop them.
+    """Create both keyed tables, load, reload, truncate and drop them.
 
     Returns one row per step with the table's row count after it, so the
     report shows that a reload changes nothing and truncation empties the
     table.
     """
     location = location or new_work_dir(spark, "lifecycle")
-    database = table_name("ratingscope", location)
-    business = business_keyed(spark, f"{location}/business", database, "business")
-    review = review_keyed(spark, f"{location}/review", database, "review")
+    business = business_keyed(spark, f"{location}/business", "business")
+    review = review_keyed(spark, f"{location}/review", "review")
     business_rows = tables.businesses(spark, data_dir)
     review_rows = tables.reviews(spark, data_dir).where(F.col("stars").isNotNull())
     report = []

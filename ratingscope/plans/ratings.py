@@ -151,10 +151,16 @@ def item_vectors_from_ratings(ratings: DataFrame) -> DataFrame:
     n_users = positions.select(F.count(F.lit(1))).scalar()
     placed = current.join(positions, "user_id")
     grouped = placed.groupBy("movie_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("position", "rating"))).alias("__cells"))
-    with_positions = grouped.withColumn("__all", F.sequence(F.lit(0).cast("bigint"), n_users - 1))
-    dense = F.transform("__all", lambda p: F.coalesce(F.element_at(F.col("__cells"), p), F.lit(0.0)))
-    return with_positions.select("movie_id", dense.alias("cells"))
+        F.array_sort(F.collect_list(F.struct("position", "rating"))).alias("__cells"))
+
+    def with_gap(cell: F.Column, i: F.Column) -> F.Column:
+        """A rating preceded by the zeros between it and the one before."""
+        before = F.when(i > 0, F.get("__cells", i - 1)["position"]).otherwise(F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(0.0), (cell["position"] - before - 1).cast("int")), F.array(cell["rating"]))
+
+    after = n_users - 1 - F.element_at("__cells", -1)["position"]
+    dense = F.concat(F.flatten(F.transform("__cells", with_gap)), F.array_repeat(F.lit(0.0), after.cast("int")))
+    return grouped.select("movie_id", dense.alias("cells"))
 
 
 def ratings_to_item_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

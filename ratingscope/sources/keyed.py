@@ -1,180 +1,161 @@
-"""Tables with a primary key, kept as Parquet catalog tables.
-
-A load merges new rows with the stored rows so that each key keeps exactly
-one row, then publishes the merged rows as a new immutable version folder and
-repoints the table at it with catalog operations. Readers see either the old
-or the new version, never a half-written one, and a failed load leaves the
-table as it was. One writer per table is assumed.
-
-A table created with ``buckets`` is partitioned by a hash of its key. A load
-then reads, merges and republishes only the buckets its rows fall in, so a
-small load into a large table (a stream micro-batch, a daily feed) costs in
-proportion to the touched buckets, not to the table.
+"""Tables with a primary key, kept as Parquet folders that outlive the session.
+
+A load writes its own rows only, as a new part, and then publishes the table's
+new list of parts with one atomic rename. Readers in any session follow the
+latest list, so they see a load whole or not at all, and a load that fails
+leaves the table as it was. Rows that compete for a key are resolved on read;
+:meth:`KeyedTable.compact` rewrites the parts as one. One writer per table is
+assumed; a second one at the same moment fails rather than overwrite a load.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "_bucket"
-# Hash buckets of keyed tables: a load rewrites only the buckets it touches.
-# Raise it for tables far larger than one bucket's worth of files.
-DEFAULT_BUCKETS = 16
-
-
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+# Folders written by this process; nothing else is ever removed.
+_written: set[str] = set()
+MOST_PARTS = 32
 
 
 class KeyedTable:
-    """A catalog table holding one row per ``key``.
+    """A stored table holding one row per ``key``.
 
-    ``winner`` orders the rows competing for a key (greatest wins); without
-    it the key covers the whole row and a load is a set union. Stored rows
-    take part in every merge, so loading the same rows again changes
-    nothing. ``cluster_by`` range-partitions and sorts each published version
-    by those columns, so Parquet min/max statistics let a lookup on them
+    ``winner`` orders the rows competing for a key (greatest wins); without it
+    the key covers the whole row and a load is a set union. Loading the same
+    rows again changes nothing. ``cluster_by`` range-partitions and sorts each
+    part by those columns, so Parquet min/max statistics let a lookup on them
     skip every file and row group that cannot hold the value.
     """
 
-    def __init__(self, spark: SparkSession, database: str, name: str, schema: T.StructType,
-                 key: Sequence[str], location: str, winner: Sequence[str] | None = None,
-                 cluster_by: Sequence[str] | None = None, buckets: int = 0):
+    def __init__(self, spark: SparkSession, name: str, schema: T.StructType, key: Sequence[str], location: str,
+                 winner: Sequence[str] | None = None, cluster_by: Sequence[str] | None = None):
         self.spark = spark
-        self.database = database
         self.name = name
         self.schema = schema
         self.key = list(key)
         self.location = location.rstrip("/")
         self.winner = list(winner or [])
         self.cluster_by = list(cluster_by or [])
-        self.buckets = int(buckets)
 
-    @property
-    def qualified(self) -> str:
-        return f"`{self.database}`.`{self.name}`"
+    def _path(self, name: str):
+        """A Hadoop path below the location, and its file system."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{name}")
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _latest(self) -> tuple[int, list[str] | None]:
+        """Number and parts of the latest published version; no parts list if the table does not exist."""
+        folder, files = self._path("versions")
+        if not files.exists(folder):
+            return 0, None
+        numbers = [int(name[:-5]) for status in files.listStatus(folder)
+                   if (name := status.getPath().getName()).endswith(".json") and name[:-5].isdigit()]
+        if not numbers:
+            return 0, None
+        path, files = self._path(f"versions/{max(numbers):012d}.json")
+        stream = files.open(path)
+        try:
+            return max(numbers), json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, number: int, parts: list[str] | None) -> None:
+        """Make ``parts`` the version after ``number``."""
+        draft, files = self._path(f"versions/{uuid.uuid4().hex}.draft")
+        stream = files.create(draft)
+        stream.write(bytearray(json.dumps(parts).encode()))
+        stream.close()
+        final, _ = self._path(f"versions/{number + 1:012d}.json")
+        if files.exists(final) or not files.rename(draft, final):
+            raise RuntimeError(f"{self.location} was changed by another writer; load again")
+
+    def _free(self, parts: Sequence[str]) -> None:
+        """Remove replaced parts that this process wrote; those of earlier runs stay."""
+        for part in parts:
+            path, files = self._path(part)
+            if str(path) in _written:
+                files.delete(path, True)
+                _written.discard(str(path))
+
+    def _write(self, rows: DataFrame) -> str:
+        part = f"part-{uuid.uuid4().hex[:16]}"
+        if self.cluster_by:
+            # The key follows the clustering columns in the ranges so that a clustering column
+            # with few values (a star rating) still splits into as many tasks as the data needs.
+            rows = rows.repartitionByRange(*self.cluster_by, *self.key).sortWithinPartitions(*self.cluster_by)
+        _written.add(str(self._path(part)[0]))
+        rows.write.mode("errorifexists").parquet(f"{self.location}/{part}")
+        return part
 
-    def _version_path(self) -> str:
-        return f"{self.location}/v-{uuid.uuid4().hex[:16]}"
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        columns = [f.name for f in self.schema.fields]
+        if not self.winner:
+            return rows.distinct()
+        order = self.winner + [c for c in columns if c not in self.key and c not in self.winner]
+        best = rows.groupBy(*self.key).agg(F.max(F.struct(*order)).alias("__best"))
+        return best.select(*[F.col(c) if c in self.key else F.col("__best")[c].alias(c) for c in columns])
 
     def create(self) -> KeyedTable:
-        """Create the namespace and the table if they are absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
-                       f"LOCATION '{self.location.rsplit('/', 1)[0]}/{self.database}.db'")
-        if self.buckets:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified} ({_ddl(self.schema)}, "
-                           f"`{BUCKET}` int) USING parquet PARTITIONED BY (`{BUCKET}`) "
-                           f"LOCATION '{self._version_path()}'")
-        else:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified} ({_ddl(self.schema)}) "
-                           f"USING parquet LOCATION '{self._version_path()}'")
+        """Create the table if it does not exist; stored rows stay."""
+        number, parts = self._latest()
+        if parts is None:
+            self._publish(number, [])
         return self
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{self.name}")
+        return self._latest()[1] is not None
 
     def read(self) -> DataFrame:
-        table = self.spark.table(self.qualified)
-        return table.drop(BUCKET) if self.buckets else table
-
-    def bucket_of(self) -> Column:
-        """The bucket of a row: a hash of its key columns."""
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
-
-    def merged(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """Stored rows and ``rows`` reduced to one row per key."""
-        columns = [f.name for f in self.schema.fields]
-        new = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        stored = self.read() if stored is None else stored
-        both = stored.select(*columns).unionByName(new)
-        if not self.winner:
-            return both.distinct()
-        payload = [c for c in columns if c not in self.key]
-        order = self.winner + [c for c in payload if c not in self.winner]
-        best = both.groupBy(*self.key).agg(F.max(F.struct(*order)).alias("__best"))
-        return best.select(*[F.col(c) if c in self.key else F.col("__best")[c].alias(c)
-                             for c in columns])
-
-    def _publish(self, rows: DataFrame) -> None:
-        path = self._version_path()
-        if self.cluster_by:
-            # The key follows the clustering columns in the ranges so that a clustering column
-            # with few values (a star rating) still splits into as many tasks as the data needs.
-            rows = (rows.repartitionByRange(*self.cluster_by, *self.key)
-                    .sortWithinPartitions(*self.cluster_by))
-        rows.write.mode("errorifexists").parquet(path)
-        self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION '{path}'")
-        self.spark.sql(f"REFRESH TABLE {self.qualified}")
+        """The current rows, one per key."""
+        parts = self._latest()[1]
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(self.schema).parquet(*[f"{self.location}/{part}" for part in parts])
+        return stored if len(parts) == 1 else self._one_per_key(stored)
 
     def load(self, rows: DataFrame) -> KeyedTable:
-        """Upsert ``rows``: merge with the stored rows, publish a new version."""
-        if not self.exists():
-            self.create()
-        if self.buckets:
-            self._load_buckets(rows)
-        else:
-            self._publish(self.merged(rows))
+        """Upsert ``rows``; only they are written. Many small parts are compacted now and then."""
+        number, parts = self._latest()
+        new = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        self._publish(number, [*(parts or []), self._write(self._one_per_key(new))])
+        return self.compact() if len(parts or []) >= MOST_PARTS else self
+
+    def compact(self) -> KeyedTable:
+        """Rewrite all parts as one and free the old ones; earlier reads must have finished."""
+        number, parts = self._latest()
+        if parts and len(parts) > 1:
+            self._publish(number, [self._write(self.read())])
+            self._free(parts)
         return self
 
-    def _load_buckets(self, rows: DataFrame) -> None:
-        new = rows.withColumn(BUCKET, self.bucket_of())
-        # At most ``buckets`` values come back to the driver.
-        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        stored = self.spark.table(self.qualified).where(F.col(BUCKET).isin(touched))
-        merged = self.merged(new, stored).withColumn(BUCKET, self.bucket_of())
-        path = self._version_path()
-        # Ranges over (bucket, clustering columns, key): each task writes into one or two bucket
-        # folders, so the file count follows the number of tasks rather than tasks times buckets,
-        # and a large bucket is still split over several tasks.
-        ranges = [BUCKET] + self.cluster_by + self.key
-        merged = merged.repartitionByRange(*ranges).sortWithinPartitions(BUCKET, *self.cluster_by)
-        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-        existing = {int(r[0].split("=", 1)[1]) for r in
-                    self.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect()}
-        added = [b for b in touched if b not in existing]
-        if added:
-            specs = " ".join(f"PARTITION (`{BUCKET}`={b}) LOCATION '{path}/{BUCKET}={b}'" for b in added)
-            self.spark.sql(f"ALTER TABLE {self.qualified} ADD IF NOT EXISTS {specs}")
-        for b in touched:
-            if b in existing:
-                self.spark.sql(f"ALTER TABLE {self.qualified} PARTITION (`{BUCKET}`={b}) "
-                               f"SET LOCATION '{path}/{BUCKET}={b}'")
-        self.spark.sql(f"REFRESH TABLE {self.qualified}")
-
     def lookup(self, **values) -> DataFrame:
-        cond = F.lit(True)
+        """Rows whose columns equal the given values."""
+        found = self.read()
         for column, value in values.items():
-            cond = cond & (F.col(column) == F.lit(value))
-        return self.read().where(cond)
+            found = found.where(F.col(column) == F.lit(value))
+        return found
 
     def truncate(self) -> KeyedTable:
-        """Remove every row by pointing the table at a new, empty version.
-
-        Files of earlier versions stay where they are.
-        """
-        if self.buckets:
-            parts = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect()]
-            if parts:
-                specs = ", ".join(f"PARTITION (`{BUCKET}`={p.split('=', 1)[1]})" for p in parts)
-                self.spark.sql(f"ALTER TABLE {self.qualified} DROP IF EXISTS {specs}")
-            self.spark.sql(f"REFRESH TABLE {self.qualified}")
-        else:
-            self._publish(self.spark.createDataFrame([], self.schema))
+        """Remove every row and free the files."""
+        number, parts = self._latest()
+        self._publish(number, [])
+        self._free(parts or [])
         return self
 
     def drop(self) -> None:
-        """Remove the table from the catalog; its version folders stay in place."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified}")
+        """Remove the table and free its files; it can be created again."""
+        number, parts = self._latest()
+        if parts is not None:
+            self._publish(number, None)
+            self._free(parts)
 
 
 def table_name(prefix: str, location: str) -> str:
-    """A catalog-safe table name unique to a storage location."""
-    import hashlib
+    """A table name unique to a storage location."""
     return f"{prefix}_{hashlib.sha1(location.encode('utf-8')).hexdigest()[:12]}"

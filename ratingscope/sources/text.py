@@ -39,7 +39,7 @@ def parse_fields(lines: DataFrame, sep: str, schema: T.StructType, exactly: int
     ``exactly`` / ``at_least`` state the accepted field counts. A line
     outside them is dropped (``on_malformed="drop"``), kept with missing
     fields null (``"null"``) or makes the job fail (``"fail"``). Fields past
-    the schema are ignored. Casts use ``try_cast``: an unreadable number
+    the schema are ignored, and an empty field is null. Casts use ``try_cast``: an unreadable number
     becomes null instead of failing the job.
     """
     parts = split_fields("value", sep)
@@ -62,6 +62,7 @@ def parse_fields(lines: DataFrame, sep: str, schema: T.StructType, exactly: int
         raw = F.get(F.col("__parts"), i)
         if trim:
             raw = strip_blank(raw)
+        raw = F.nullif(raw, F.lit(""))
         cols.append(raw.try_cast(field.dataType).alias(field.name))
     return staged.select(*cols)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ratingscope.sources.keyed import DEFAULT_BUCKETS, KeyedTable, table_name
+from ratingscope.sources.keyed import KeyedTable, table_name
 from ratingscope.sources.tables import REVIEW_SCHEMA
 from ratingscope.streaming.common import BATCH_COLUMN, read_stream, start, upsert_into
 
@@ -31,10 +31,10 @@ def running_average(reviews: DataFrame) -> DataFrame:
                                             F.count(F.lit(1)).alias("rated"))
 
 
-def average_table(spark: SparkSession, work_dir: str, database: str = "ratingscope") -> KeyedTable:
+def average_table(spark: SparkSession, work_dir: str) -> KeyedTable:
     name = table_name("business_average", work_dir)
-    return KeyedTable(spark, database, name, AVERAGE_SCHEMA, ["business_id"], f"{work_dir}/table",
-                      winner=[BATCH_COLUMN], buckets=DEFAULT_BUCKETS)
+    return KeyedTable(spark, name, AVERAGE_SCHEMA, ["business_id"], f"{work_dir}/table",
+                      winner=[BATCH_COLUMN])
 
 
 def start_running_business_average(spark: SparkSession, source_dir: str, work_dir: str,

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingscope.functions.dates import utc_date
-from ratingscope.sources.keyed import DEFAULT_BUCKETS, KeyedTable, table_name
+from ratingscope.sources.keyed import KeyedTable, table_name
 from ratingscope.sources.tables import RATING_SCHEMA
 from ratingscope.streaming.common import BATCH_COLUMN, read_stream, start, upsert_into
 
@@ -36,10 +36,10 @@ def daily_counts(ratings: DataFrame) -> DataFrame:
             .withColumn("avg_rating", F.col("ratings_sum") / F.col("rows")))
 
 
-def daily_table(spark: SparkSession, work_dir: str, database: str = "ratingscope") -> KeyedTable:
+def daily_table(spark: SparkSession, work_dir: str) -> KeyedTable:
     name = table_name("daily_rating_counts", work_dir)
-    return KeyedTable(spark, database, name, DAILY_SCHEMA, ["day"], f"{work_dir}/table",
-                      winner=[BATCH_COLUMN], buckets=DEFAULT_BUCKETS)
+    return KeyedTable(spark, name, DAILY_SCHEMA, ["day"], f"{work_dir}/table",
+                      winner=[BATCH_COLUMN])
 
 
 def start_daily_rating_counts(spark: SparkSession, source_dir: str, work_dir: str,

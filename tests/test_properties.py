@@ -3,13 +3,19 @@
 import math
 import os
 import tempfile
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratingscope.plans import (approximate, business_lookup, business_ranking, feeds, groups,
                                keyed_tables, ratings, review_reports, similarity)
+from ratingscope.sources import tables
+from ratingscope.sources.keyed import KeyedTable
+from ratingscope.sources.tables import INBOUND_LINE_SCHEMA, MOVIE_SCHEMA
 from ratingscope.sources.text import read_item_vectors
 from tests.oracle import duck_rows
 
@@ -110,7 +116,6 @@ def test_keyed_lifecycle_reload_changes_nothing(spark, tiny):
 
 
 def test_business_feed_split_loads_equal_one_load(spark, sf001):
-    from ratingscope.sources.keyed import KeyedTable
     accepted = feeds.read_business_feed(spark, sf001)
     one = feeds.business_table(spark, scratch_dir(), name="feed_once").create().load(accepted)
     split = feeds.business_table(spark, scratch_dir(), name="feed_split").create()
@@ -128,7 +133,7 @@ def test_review_keyed_table_reload_of_subset_changes_nothing(spark, sf001):
     location = scratch_dir()
     first = feeds.load_review_keyed_table(spark, sf001, location=location).collect()
     table = feeds.review_table(spark, location, name="review_reload")
-    rows, _ = feeds.review_rows_for_table(feeds.read_review_feed(spark, sf001))
+    rows, _ = feeds.review_rows_for_table(tables.inbound_lines(spark, sf001))
     table.create().load(rows)
     table.load(rows.where("stars = 4.0"))
     assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(map(tuple, first), key=repr)
@@ -146,7 +151,7 @@ def test_quality_check_splits_every_row(spark, sf001):
 def test_feed_quarantine_keeps_rejected_lines_with_reason(spark, sf001):
     out = scratch_dir() + "/q"
     accepted = feeds.read_review_feed(spark, sf001, quarantine=out).count()
-    rejected = spark.read.parquet(out)
+    rejected = feeds.quarantine_table(spark, out).read()
     lines = spark.read.parquet(f"{sf001}/inbound_lines.parquet").where("feed = 'review'").count()
     assert accepted + rejected.count() == lines
     assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {
@@ -286,10 +291,10 @@ def test_lsh_split_buckets_give_the_same_candidates(spark, dataset, chunk):
     assert whole and split == whole
 
 
-def test_bucketed_load_writes_few_files_per_bucket(spark, sf001):
+def test_load_writes_one_file_per_task(spark, sf001):
     location = scratch_dir()
     table = feeds.review_table(spark, location, name="review_files")
-    rows, _ = feeds.review_rows_for_table(feeds.read_review_feed(spark, sf001))
+    rows, _ = feeds.review_rows_for_table(tables.inbound_lines(spark, sf001))
     # Keep every shuffle partition, as on large data, so each write task is visible.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -298,5 +303,62 @@ def test_bucketed_load_writes_few_files_per_bucket(spark, sf001):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     files = [os.path.join(d, f) for d, _, names in os.walk(location) for f in names if f.endswith(".parquet")]
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert 0 < len(files) <= tasks + table.buckets
+    assert 0 < len(files) <= tasks
     assert table.read().count() == rows.distinct().count()
+
+
+PAIR = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+
+
+def test_keyed_table_outlives_the_session_and_writes_only_new_rows(spark):
+    location = scratch_dir()
+    big = spark.range(20000).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    KeyedTable(spark, "pairs", PAIR, ["k"], location, winner=["v"]).create().load(big)
+
+    def stored() -> int:
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(location) for f in names)
+
+    before = stored()
+    later = KeyedTable(spark.newSession(), "pairs", PAIR, ["k"], location, winner=["v"]).create()
+    later.load(later.spark.createDataFrame([(1, "zz"), (50000, None)], PAIR))
+    assert stored() - before < before / 20
+    assert later.read().count() == 20001 and later.lookup(k=1).first().v == "zz"
+    later.compact()
+    assert later.read().count() == 20001 and later.lookup(k=50000).first().v is None
+    later.truncate()
+    assert later.read().isEmpty() and stored() < before / 20
+
+
+def test_failed_load_leaves_the_table_as_it_was(spark):
+    table = KeyedTable(spark, "pairs", PAIR, ["k"], scratch_dir(), winner=["v"])
+    table.load(spark.createDataFrame([(1, "a")], PAIR))
+    broken = spark.range(5).select(F.raise_error(F.lit("no more input")).cast("long").alias("k"), F.lit("b").alias("v"))
+    with pytest.raises(Exception, match="no more input"):
+        table.load(broken)
+    assert [tuple(row) for row in table.read().collect()] == [(1, "a")]
+
+
+def line(feed: str, number: int, text: str) -> tuple:
+    """A delivered line, made up for the test."""
+    return f"{feed}/batch=0001/a.txt", number, feed, 1, datetime(2025, 1, 1), text
+
+
+def test_stars_that_do_not_fit_are_quarantined_once(spark):
+    data, quarantine = scratch_dir(), scratch_dir()
+    lines = [line("review", 1, "r1^u1^b1^4.0"), line("review", 2, "r2^u1^b1^4.25"), line("review", 3, "r3^u1")]
+    spark.createDataFrame(lines, INBOUND_LINE_SCHEMA).write.parquet(f"{data}/inbound_lines.parquet")
+    for _ in range(2):
+        assert feeds.load_review_keyed_table(spark, data, quarantine=quarantine).count() == 1
+    kept = {row.line: row.reason for row in feeds.quarantine_table(spark, quarantine).read().collect()}
+    assert len(kept) == 2 and kept["r2^u1^b1^4.25"] == "stars_precision"
+
+
+def test_second_merge_sees_new_and_corrected_movies(spark):
+    location = scratch_dir()
+    for movies in ([(1, "Zebra (2000)", "Drama")], [(1, "Ant (2000)", "Drama"), (2, "Bee (2001)", "Comedy")]):
+        data = scratch_dir()
+        spark.createDataFrame(movies, MOVIE_SCHEMA).write.parquet(f"{data}/movies.parquet")
+        spark.createDataFrame([line("movie", 1, "3::Cat (2002)::Drama")], INBOUND_LINE_SCHEMA).write.parquet(
+            f"{data}/inbound_lines.parquet")
+        merged = feeds.merge_movie_catalogue(spark, data, location=location)
+    assert sorted(row.title for row in merged.collect()) == ["Ant (2000)", "Bee (2001)", "Cat (2002)"]

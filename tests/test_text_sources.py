@@ -44,7 +44,7 @@ def test_business_empty_fields_and_repeats(spark):
     business = read_business(spark, _write(BUSINESS_LINES))
     assert business.count() == 8
     b5 = business.where("business_id = 'b5'").first()
-    assert b5.full_address == "" and b5.categories == "List(Movers)"
+    assert b5.full_address is None and b5.categories == "List(Movers)"
 
 
 def test_average_needs_no_business_record(spark):
@@ -63,8 +63,7 @@ def test_tie_rules(spark):
 
 
 def test_region_pattern_is_whole_string_and_null_fails_both(spark):
-    business = read_business(spark, _write(BUSINESS_LINES)).withColumn(
-        "full_address", F.when(F.col("full_address") != "", F.col("full_address")))
+    business = read_business(spark, _write(BUSINESS_LINES))
     inside = {r.business_id for r in business.where(full_match("full_address", ".*CA.*")).collect()}
     outside = {r.business_id for r in business.where(~full_match("full_address", ".*CA.*")).collect()}
     assert inside == {"b1", "b2", "b3"}
