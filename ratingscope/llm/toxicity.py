@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -134,7 +135,7 @@ class FuzzyLexicon:
 class _Hits(dict):
     """Match of every raw token seen so far; emptied when it grows large."""
 
-    def __init__(self, lexicon: FuzzyLexicon, most: int = 400_000):
+    def __init__(self, lexicon: FuzzyLexicon, most: int = 300_000):
         super().__init__()
         self.lexicon, self.most = lexicon, most
 
@@ -150,6 +151,12 @@ class _Hits(dict):
         return found
 
 
+@lru_cache(maxsize=1)
+def _shared_hits(terms: tuple[tuple[str, float], ...], exempt: frozenset[str]) -> _Hits:
+    """The latest lexicon of this Python process, so that its tasks build the automaton once."""
+    return _Hits(FuzzyLexicon(dict(terms), exempt))
+
+
 def _features(text: str | None, hits: _Hits) -> list[float]:
     """Sums over the hits of one text; all zero without a hit."""
     tokens = text.lower().split() if text else []
@@ -189,6 +196,9 @@ class ToxicityModel:
     weights: list[float] = field(default_factory=lambda: [0.0] * FEATURES)
     bias: float = 0.0
 
+    def hits(self) -> _Hits:
+        return _shared_hits(tuple(self.terms.items()), self.exempt)
+
 
 def _logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Ridge-penalised logistic weights (last one: bias) by Newton steps."""
@@ -239,7 +249,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_t
     four times those elsewhere; of a stem and a longer one that says no more,
     the shorter stays. With no toxic label the model scores every text alike.
     """
-    sample = labelled_sample(docs, labels, "toxic", max_rows).persist()
+    # A few partitions suffice for the bounded sample, and each builds the automaton once.
+    sample = labelled_sample(docs, labels, "toxic", max_rows).repartition(8).persist()
     try:
         totals = {row["label"]: row["n"] for row in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
         toxic, other = totals.get(1.0, 0), totals.get(0.0, 0)
@@ -256,8 +267,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_t
             if max(shorter, default=0.0) < row["weight"] - 0.3:
                 terms[row["term"]] = row["weight"]
 
-        def misspelled(text: str | None, seen=_Hits(FuzzyLexicon(terms))) -> set[str]:
-            tokens = set(text.lower().split()) if text else set()
+        plain = ToxicityModel(terms)
+
+        def misspelled(text: str | None) -> set[str]:
+            seen, tokens = plain.hits(), set(text.lower().split()) if text else set()
             return {token.strip(PUNCTUATION) for token in tokens if (hit := seen[token]) and hit[1]}
 
         exempt = frozenset(row["term"] for row in _count(sample, misspelled)
@@ -266,7 +279,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_t
         model = ToxicityModel(terms, exempt)
 
         def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            seen = _Hits(FuzzyLexicon(model.terms, model.exempt))
+            seen = model.hits()
             for batch in batches:
                 yield pd.DataFrame({"label": batch["label"], "row": [_features(t, seen) for t in batch["text"]]})
 
@@ -281,7 +294,7 @@ def toxicity_score(text: str | Column, model: ToxicityModel) -> Column:
     """Likelihood (0 to 1) that a text is toxic; null and empty texts score as texts without a hit."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen = _Hits(FuzzyLexicon(model.terms, model.exempt))
+        seen = model.hits()
         weights = np.array(model.weights)
         for batch in batches:
             rows = np.array([_features(t, seen) for t in batch]).reshape(-1, FEATURES)
