@@ -50,6 +50,12 @@ class _WordIds(dict):
         self.update((word, struct.pack(f"<{len(ids)}I", *ids.ids)) for word, ids in zip(new, found))
 
 
+    def trim(self, most: int = 100_000) -> None:
+        """Keep the words seen first, mostly frequent ones, for the next task of this process."""
+        for word in list(self)[most:]:
+            del self[word]
+
+
 @cache
 def _word_ids(path: str) -> _WordIds:
     """One table of word ids for each Python process, used by all tasks that run there."""
@@ -81,6 +87,7 @@ def token_pieces(docs: DataFrame, window: int, end_id: int = 1, tokenizer_file:
                               zlib.crc32(ids[4 * start:4 * (start + window)]), total)
                              for start in range(0, total, window)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        known.trim()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
 

@@ -152,9 +152,9 @@ class _Hits(dict):
 
 
 @lru_cache(maxsize=1)
-def _shared_hits(terms: tuple[tuple[str, float], ...], exempt: frozenset[str]) -> _Hits:
+def _lexicon(terms: tuple[tuple[str, float], ...], exempt: frozenset[str]) -> FuzzyLexicon:
     """The latest lexicon of this Python process, so that its tasks build the automaton once."""
-    return _Hits(FuzzyLexicon(dict(terms), exempt))
+    return FuzzyLexicon(dict(terms), exempt)
 
 
 def _features(text: str | None, hits: _Hits) -> list[float]:
@@ -197,7 +197,7 @@ class ToxicityModel:
     bias: float = 0.0
 
     def hits(self) -> _Hits:
-        return _shared_hits(tuple(self.terms.items()), self.exempt)
+        return _Hits(_lexicon(tuple(self.terms.items()), self.exempt))
 
 
 def _logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -240,7 +240,7 @@ def _count(sample: DataFrame, terms_of) -> DataFrame:
             .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_terms: int = 3000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_terms: int = 1000,
                  min_docs: int = 4) -> ToxicityModel:
     """Learn lexicon and score weights from ``labels.toxic``.
 
@@ -267,11 +267,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_t
             if max(shorter, default=0.0) < row["weight"] - 0.3:
                 terms[row["term"]] = row["weight"]
 
-        plain = ToxicityModel(terms)
-
         def misspelled(text: str | None) -> set[str]:
-            seen, tokens = plain.hits(), set(text.lower().split()) if text else set()
-            return {token.strip(PUNCTUATION) for token in tokens if (hit := seen[token]) and hit[1]}
+            lexicon = _lexicon(tuple(terms.items()), frozenset())
+            words = {token.strip(PUNCTUATION) for token in text.lower().split()} if text else set()
+            return {word for word in words if word and (hit := lexicon.match(word)) and hit[1]}
 
         exempt = frozenset(row["term"] for row in _count(sample, misspelled)
                            .where((F.col("other") > 0) & (weight < math.log(4)))
