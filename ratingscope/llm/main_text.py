@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Elements whose content is never shown as text.
-UNSEEN = "script|style|noscript|template|head|title|svg|iframe|object|canvas|select|textarea|button"
+UNSEEN = "script|style|noscript|template|title|svg|iframe|object|canvas|select|textarea|button"
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|$)|<(?P<unseen>{UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|$)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>",
