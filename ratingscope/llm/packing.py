@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -27,11 +28,29 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+# Punctuation that often follows a word. The vocabulary cuts texts between letters or digits and such signs.
+TRAILING = b".,;:!?#$%*"
+
+
+def _stem(word: bytes) -> bytes:
+    """The part of ``word`` before trailing punctuation, if the vocabulary encodes both by themselves.
+
+    Words of ASCII alone also lose their case, which the vocabulary ignores.
+    """
+    stem = word.rstrip(TRAILING)
+    if len(stem) < len(word) and not stem[-1:].isalnum():
+        # Some letters end in a combining mark once normalised, and marks are encoded with the signs after them.
+        if not unicodedata.normalize("NFC", stem.decode("utf-8")[-1:]).lower()[-1:].isalpha():
+            return word
+    return stem.lower() if stem.isascii() else stem
+
+
 class _WordIds(dict):
-    """Token ids (as little-endian bytes) of every white-space separated word seen so far.
+    """Token ids (as little-endian bytes) of the white-space separated words seen so far.
 
     The vocabulary never joins text across white space, so a text's ids are
     those of its words in order, and frequent words are encoded only once.
+    Words that differ in trailing punctuation share the encoding of their stem.
     """
 
     def __init__(self, path: str, most: int = 400_000):
@@ -44,14 +63,16 @@ class _WordIds(dict):
     def learn(self, texts: list[list[bytes]]) -> None:
         """Encode the words of some texts that were not seen before, in one call."""
         if len(self) > self.most:
-            self.clear()
-        new = list(set().union(*texts).difference(self))
-        found = self.tokenizer.encode_batch_fast([word.decode("utf-8") for word in new], add_special_tokens=False)
-        self.update((word, struct.pack(f"<{len(ids)}I", *ids.ids)) for word, ids in zip(new, found))
-
+            self.trim(self.most // 2)
+        stems = {word: _stem(word) for word in set().union(*texts).difference(self)}
+        tails = {word[len(stem):] for word, stem in stems.items()}
+        new = list(tails.union(stems.values()).difference(self))
+        found = self.tokenizer.encode_batch_fast([part.decode("utf-8") for part in new], add_special_tokens=False)
+        self.update((part, struct.pack(f"<{len(ids)}I", *ids)) for part, ids in zip(new, (e.ids for e in found)))
+        self.update((word, self[stem] + self[word[len(stem):]]) for word, stem in stems.items() if word != stem)
 
     def trim(self, most: int = 100_000) -> None:
-        """Keep the words seen first, mostly frequent ones, for the next task of this process."""
+        """Keep the words seen first, mostly frequent ones."""
         for word in list(self)[most:]:
             del self[word]
 

@@ -1,5 +1,6 @@
 """The text and vector operators against brute force, exact round trips and odd rows."""
 
+import os
 import random
 
 import numpy as np
@@ -82,6 +83,17 @@ def test_packing_places_every_piece_once(docs):
     assert len(ends) and rows["length"].sum() / (64 * rows["sequence_id"].nunique()) > 0.95
 
 
+def test_ids_of_words_equal_ids_of_whole_texts():
+    odd = ["J\u030c. J\u030c", "\u01c5. \u0130. \u0130!", "<|endoftext|>.", "a'S. Don't! ' ...", "x\u00bb. 1. 2,3 \u00bd.", "E\u0301?"]
+    odd += [" ".join(f"{chr(i)}. A{chr(i)}" for i in range(start, start + 64)) for start in range(0x21, 0x3000, 64)]
+    known = packing._WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    for text in [text for text in texts() if text] + odd:
+        words = text.encode().split()
+        known.learn([words])
+        ids = np.frombuffer(b"".join(known[word] for word in words), "<u4").tolist()
+        assert ids == known.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_decode_to_the_text(docs):
     got = collected(piece_lattice.encode(docs).withColumn("text", piece_lattice.decode("ids")))
     assert {i: row.text for i, row in got.items()} == {i * 3: text or "" for i, text in enumerate(texts())}
