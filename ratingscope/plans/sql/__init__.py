@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` file reads the tables as views under their own names
 (businesses, reviews, movies, ratings, item_vectors, prediction_requests,
-inbound_lines) with the job's default parameters.
+inbound_lines, timed_reviews) with the job's default parameters.
 """
 
 from __future__ import annotations

@@ -23,6 +23,12 @@ REVIEW_SCHEMA = T.StructType([
     T.StructField("stars", T.DoubleType()),
 ])
 
+TIMED_REVIEW_SCHEMA = T.StructType([
+    *REVIEW_SCHEMA.fields,
+    T.StructField("reviewed_at", T.TimestampType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
 MOVIE_SCHEMA = T.StructType([
     T.StructField("movie_id", T.LongType()),
     T.StructField("title", T.StringType()),
@@ -61,6 +67,7 @@ INBOUND_LINE_SCHEMA = T.StructType([
 SCHEMAS = {
     "businesses": BUSINESS_SCHEMA,
     "reviews": REVIEW_SCHEMA,
+    "timed_reviews": TIMED_REVIEW_SCHEMA,
     "movies": MOVIE_SCHEMA,
     "ratings": RATING_SCHEMA,
     "item_vectors": ITEM_VECTOR_SCHEMA,
@@ -86,6 +93,10 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
+def timed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "timed_reviews")
+
+
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 

@@ -9,13 +9,13 @@ import math
 import duckdb
 
 TABLES = ["businesses", "reviews", "movies", "ratings", "item_vectors",
-          "prediction_requests", "inbound_lines"]
+          "prediction_requests", "inbound_lines", "timed_reviews"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in [t for t in TABLES if t in sql]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
