@@ -111,11 +111,14 @@ def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int
 
 
 def centred_cells(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current cells centred on each movie's mean cell, and each movie's centred norm."""
+    """Current cells centred on each movie's mean cell, and each movie's centred norm.
+
+    The cells are read several times, so they are saved once to the checkpoint folder.
+    """
     current = cells(ratings)
     stats = current.groupBy("movie_id").agg(F.avg("rating").alias("__mean"))
-    centred = current.join(stats, "movie_id").select(
-        "user_id", "movie_id", (F.col("rating") - F.col("__mean")).alias("c"))
+    centred = cut_lineage(current.join(stats, "movie_id").select(
+        "user_id", "movie_id", (F.col("rating") - F.col("__mean")).alias("c")))
     norms = centred.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
     return centred, norms
 
@@ -146,10 +149,7 @@ def item_item_top_neighbors(spark: SparkSession, data_dir: str, k: int = 10, min
     catalogue (see ``pair_gram``); norms are over each movie's full set of
     raters.
     """
-    centred, _ = centred_cells(tables.ratings(spark, data_dir))
-    # Read three times (cell and item counts, tiles, norms): saved once to the checkpoint folder.
-    centred = cut_lineage(centred)
-    norms = centred.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
+    centred, norms = centred_cells(tables.ratings(spark, data_dir))
     gram = pair_gram(centred.select(F.col("user_id").alias("member"), F.col("movie_id").alias("item"),
                                     F.col("c").alias("value")))
     gram = gram.where(F.col("common") >= min_common)
