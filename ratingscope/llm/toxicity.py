@@ -43,12 +43,14 @@ class FuzzyLexicon:
 
     A term ending in ``*`` is a stem: it matches, unchanged, at the start of a
     longer word. Other terms match whole words, with up to two edits after the
-    first letter. ``exempt`` words are never taken for misspellings.
+    first letter; two neighbouring letters in the wrong order are one edit.
+    ``exempt`` words are never taken for misspellings.
     """
 
     def __init__(self, terms: dict[str, float], exempt: Iterable[str] = ()):
         self.children: list[dict[str, int]] = [{}]
         self.edits_below = [0]
+        self.letter_before = [""]
         self.words: dict[int, tuple[float, int]] = {}
         self.stems: dict[int, float] = {}
         self.exempt = frozenset(exempt)
@@ -56,19 +58,21 @@ class FuzzyLexicon:
             stem = term.endswith("*")
             letters = term.rstrip("*")
             edits = 0 if stem else _allowed_edits(letters)
-            node = 0
+            node, before = 0, ""
             for letter in letters:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.edits_below.append(0)
-                node = self.children[node][letter]
+                    self.letter_before.append(before)
+                node, before = self.children[node][letter], letter
                 self.edits_below[node] = max(self.edits_below[node], edits)
             if stem:
                 self.stems[node] = max(weight, self.stems.get(node, weight))
             else:
                 self.words[node] = (weight, edits)
         # States of the product automaton, numbered as texts reach them; number 0 is the start.
+        # A place is (node, edits); -node is a node whose last letter came first, so the one before it must follow.
         self.numbers: dict[frozenset, int] = {}
         self.places: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
@@ -93,7 +97,7 @@ class FuzzyLexicon:
         todo = list(places.items())
         while todo:
             node, edits = todo.pop()
-            for child in self.children[node].values() if node else ():
+            for child in self.children[node].values() if node > 0 else ():
                 if edits + 1 <= self.edits_below[child] and places.get(child, 9) > edits + 1:
                     places[child] = edits + 1
                     todo.append((child, edits + 1))
@@ -107,6 +111,10 @@ class FuzzyLexicon:
                 places[node] = edits
 
         for node, edits in self.places[state]:
+            if node < 0:
+                if letter == self.letter_before[-node]:
+                    reach(-node, edits)
+                continue
             following = self.children[node].get(letter)
             if following is not None:
                 places[following] = min(edits, places.get(following, 9))
@@ -114,6 +122,9 @@ class FuzzyLexicon:
                 reach(node, edits + 1)
                 for child in self.children[node].values():
                     reach(child, edits + 1)
+                    swapped = self.children[child].get(letter)
+                    if swapped is not None and edits < self.edits_below[swapped]:
+                        places[-swapped] = min(edits + 1, places.get(-swapped, 9))
         return self._number(self._close(places))
 
     def match(self, word: str) -> tuple[float, int] | None:
@@ -247,7 +258,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_t
     At most ``max_rows`` labelled documents are read. A term enters the lexicon
     if at least ``min_docs`` toxic documents hold it and its odds there are
     four times those elsewhere; of a stem and a longer one that says no more,
-    the shorter stays. With no toxic label the model scores every text alike.
+    the shorter stays. Whole words stay beside their stems, as only they match
+    when misspelled. With no toxic label the model scores every text alike.
     """
     # A few partitions suffice for the bounded sample, and each builds the automaton once.
     sample = labelled_sample(docs, labels, "toxic", max_rows).repartition(8).persist()
@@ -264,7 +276,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_t
         for row in sorted(found, key=lambda row: (len(row["term"].rstrip("*")), row["term"])):
             letters = row["term"].rstrip("*")
             shorter = [terms.get(letters[:n] + "*", 0.0) for n in STEM_LENGTHS if n <= len(letters)]
-            if max(shorter, default=0.0) < row["weight"] - 0.3:
+            if not row["term"].endswith("*") or max(shorter, default=0.0) < row["weight"] - 0.3:
                 terms[row["term"]] = row["weight"]
 
         def misspelled(text: str | None) -> set[str]:

@@ -142,6 +142,47 @@ def test_misspelled_terms_match_within_their_distance():
     assert lexicon.match("study") is None and lexicon.match("stupor") is None and lexicon.match("") is None
 
 
+def test_learned_terms_match_when_misspelled(spark):
+    # Abuse and its misspellings are made up for the test.
+    words = ["stupid", "trash", "idiot", "worthless"]
+    rows = [(i, f"you are {words[i % 4]} and nothing else", 1) if i % 2 else (i, f"the weather of day {i} was fine", 0) for i in range(80)]
+    rows += [(100 + i, f"you are {words[i % 4]} and nothing else", 1) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table, table.select("doc_id", "toxic"))
+    hits = model.hits()
+    for word in ["stupid", "sutpid", "stpuid", "stupdi", "trsah", "trassh", "idoit", "idit", "wrothless", "wortless"]:
+        assert hits[word] is not None, word
+    assert hits["weather"] is None and hits["fine"] is None
+    texts = spark.createDataFrame([("what a sutpid idoit",), ("what a fine day",)], "text string")
+    abuse, clean = (row[0] for row in texts.coalesce(1).select(toxicity.toxicity_score("text", model)).collect())
+    assert abuse > 0.5 > clean
+
+
+def test_edits_equal_the_distance_with_swaps():
+    def distance(a: str, b: str) -> int:
+        d = {(i, j): i + j for i in range(len(a) + 1) for j in range(len(b) + 1) if not i or not j}
+        for i in range(1, len(a) + 1):
+            for j in range(1, len(b) + 1):
+                d[i, j] = min(d[i - 1, j] + 1, d[i, j - 1] + 1, d[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
+                if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                    d[i, j] = min(d[i, j], d[i - 2, j - 2] + 1)
+        return d[len(a), len(b)]
+
+    rng = random.Random(5)
+    for _ in range(3000):
+        term = "".join(rng.choices("abc", k=rng.randint(3, 10)))
+        word = list(term)
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(1, len(word))
+            word[at:at + 2] = rng.choice([word[at:at + 2][::-1], word[at + 1:at + 2], [rng.choice("abc")], word[at:at + 2] + ["a"]])
+            word += ["b"] * (len(word) < 2)
+        word = "".join(word)
+        allowed = 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+        edits = distance(term[1:], word[1:])
+        found = toxicity.FuzzyLexicon({term: 1.0}).match(word)
+        assert (found and found[1]) == (edits if edits <= allowed else None), (term, word)
+
+
 def test_scores_on_held_out_labels(spark, sf001):
     corpus, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1
