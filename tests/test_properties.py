@@ -244,6 +244,24 @@ def test_lsh_estimates_track_exact_cosine(spark, sf001):
     assert float(np.mean(errors)) < 0.2
 
 
+@pytest.mark.parametrize("movies", [250, 2500])
+def test_lsh_recall_does_not_fall_with_the_catalogue(spark, movies):
+    rng = np.random.default_rng(movies)
+    users, half = 80, movies // 2
+    first, noise = rng.normal(size=(2, half, users))
+    cosine = rng.uniform(0.65, 0.85, size=(half, 1))
+    vectors = np.concatenate([first, cosine * first + np.sqrt(1 - cosine ** 2) * noise])
+    folder, when = scratch_dir(), datetime(2024, 1, 1)
+    pd.DataFrame({"user_id": np.tile(np.arange(users), 2 * half), "movie_id": np.repeat(np.arange(2 * half), users),
+                  "rating": vectors.ravel(), "rated_at": when, "ingested_at": when}).to_parquet(
+        f"{folder}/ratings.parquet", coerce_timestamps="us")
+    unit = vectors - vectors.mean(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    similar = set(zip(*np.nonzero(np.triu(unit @ unit.T >= 0.7, 1))))
+    found = {(r.movie_id, r.candidate_id) for r in approximate.approx_similar_movies_lsh(spark, folder).collect()}
+    assert len(similar) > movies / 5 and len(similar & found) >= 0.95 * len(similar)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_business_by_id_returns_one_stored_record(spark, dataset):
     from tests.conftest import data_root
