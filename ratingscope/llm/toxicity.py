@@ -251,7 +251,7 @@ def _count(sample: DataFrame, terms_of) -> DataFrame:
             .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_terms: int = 1000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_terms: int = 3000,
                  min_docs: int = 4) -> ToxicityModel:
     """Learn lexicon and score weights from ``labels.toxic``.
 
@@ -259,7 +259,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_t
     if at least ``min_docs`` toxic documents hold it and its odds there are
     four times those elsewhere; of a stem and a longer one that says no more,
     the shorter stays. Whole words stay beside their stems, as only they match
-    when misspelled. With no toxic label the model scores every text alike.
+    when misspelled. Of more than ``max_terms`` such terms the most telling
+    are kept. With no toxic label the model scores every text alike.
     """
     # A few partitions suffice for the bounded sample, and each builds the automaton once.
     sample = labelled_sample(docs, labels, "toxic", max_rows).repartition(8).persist()
@@ -270,14 +271,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_t
             return ToxicityModel(bias=4.0 if toxic else -4.0)
         weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("other") + 0.5) / (other + 1))
         found = (_count(sample, _terms_of).where(F.col("toxic") >= min_docs).withColumn("weight", weight)
-                 .where(F.col("weight") >= math.log(4))
-                 .orderBy((F.col("weight") * F.col("toxic")).desc(), "term").limit(max_terms).collect())
+                 .where(F.col("weight") >= math.log(4)).collect())
         terms: dict[str, float] = {}
         for row in sorted(found, key=lambda row: (len(row["term"].rstrip("*")), row["term"])):
             letters = row["term"].rstrip("*")
             shorter = [terms.get(letters[:n] + "*", 0.0) for n in STEM_LENGTHS if n <= len(letters)]
             if not row["term"].endswith("*") or max(shorter, default=0.0) < row["weight"] - 0.3:
                 terms[row["term"]] = row["weight"]
+        if len(terms) > max_terms:
+            toxic_docs = {row["term"]: row["toxic"] for row in found}
+            terms = dict(sorted(terms.items(), key=lambda item: (-item[1] * toxic_docs[item[0]], item[0]))[:max_terms])
 
         def misspelled(text: str | None) -> set[str]:
             lexicon = _lexicon(tuple(terms.items()), frozenset())

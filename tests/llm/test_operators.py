@@ -158,6 +158,15 @@ def test_learned_terms_match_when_misspelled(spark):
     assert abuse > 0.5 > clean
 
 
+def test_redundant_stems_take_no_place_in_the_lexicon(spark):
+    # Abuse made up for the test.
+    words = ["stupid", "trash", "idiot", "worthless"]
+    rows = [(i, words[i // 2 % 4] if i % 2 else "fine", i % 2) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table, table.select("doc_id", "toxic"), max_terms=8)
+    assert set(model.terms) == {*words, "stu*", "tra*", "idi*", "wor*"}
+
+
 def test_edits_equal_the_distance_with_swaps():
     def distance(a: str, b: str) -> int:
         d = {(i, j): i + j for i in range(len(a) + 1) for j in range(len(b) + 1) if not i or not j}
