@@ -99,12 +99,13 @@ def _small_size(sizes: dict[int, int], list_length: float, similarity: float) ->
     return min(options, key=lambda b: (sum(count * (pairs[n] if n <= b else lists[n]) for n, count in sizes.items()), b))
 
 
-def _candidates(keyed: DataFrame, similarity: float, all_pairs: bool) -> DataFrame:
+def _candidates(keyed: DataFrame, small: int, similarity: float, all_pairs: bool) -> DataFrame:
     """Pairs (a, b) that meet under a key and may be similar, judged by size and sketch.
 
     Without ``all_pairs`` a document is paired only with the first one that it may
     resemble, which already links most groups. With it, every pair counts, but
-    only across the components found so far. Large sets must meet several times.
+    only across the components found so far. Large sets must meet several times;
+    two sets up to size ``small`` may have just one pair of elements to meet under.
     """
     slack = (1 - similarity) / (1 + similarity)
 
@@ -119,7 +120,7 @@ def _candidates(keyed: DataFrame, similarity: float, all_pairs: bool) -> DataFra
                 (i, n, sketch, component), *left = left
                 near = [component != c and min(n, m) >= similarity * max(n, m) - 1e-9
                         and (sketch ^ other).bit_count() <= slack * (n + m) + 1e-9 for _, m, other, c in left]
-                yield from ((i, row[0], shared_elements(min(n, row[1]))) for row, fits in zip(left, near) if fits)
+                yield from ((i, row[0], 1 if max(n, row[1]) <= small else shared_elements(min(n, row[1]))) for row, fits in zip(left, near) if fits)
                 if not all_pairs:
                     left = [row for row, fits in zip(left, near) if not fits]
             return
@@ -134,7 +135,8 @@ def _candidates(keyed: DataFrame, similarity: float, all_pairs: bool) -> DataFra
             differ = np.bitwise_count(sketches[tried] ^ sketches[i]).sum(axis=1)
             fits[fits] = differ <= slack * (n[tried] + n[i]) + 1e-9
             near = left[fits]
-            yield from zip([int(ids[i])] * len(near), ids[near].tolist(), shared_elements(np.minimum(n[near], n[i])).tolist())
+            needed = np.where(np.maximum(n[near], n[i]) <= small, 1, shared_elements(np.minimum(n[near], n[i])))
+            yield from zip([int(ids[i])] * len(near), ids[near].tolist(), needed.tolist())
             if not all_pairs:
                 left = left[~fits]
 
@@ -241,10 +243,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
     lengths = single.agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("length")).first()["length"] or 1.0
     small = _small_size(sizes, lengths, similarity)
     text_of = texts.where("id is not null")
-    tried = _candidates(index(None, small), similarity, False)
+    tried = _candidates(index(None, small), small, similarity, False)
     links = cut_lineage(_linked(tried, text_of, words, similarity))
     found = cut_lineage(connected_components(links))
-    untried = _candidates(index(found, small), similarity, True).join(tried, ["a", "b"], "left_anti")
+    untried = _candidates(index(found, small), small, similarity, True).join(tried, ["a", "b"], "left_anti")
     more = cut_lineage(_linked(cut_lineage(untried), text_of, words, similarity))
     if not more.isEmpty():
         found = cut_lineage(connected_components(links.union(more)))

@@ -57,6 +57,15 @@ def test_near_duplicate_groups_equal_brute_force(docs, size, similarity):
         i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_small_sets_that_share_one_pair_of_first_elements_are_linked(spark):
+    usual = [f"common-long-word-{i}" for i in range(8)]
+    rows = [(i, " ".join(usual + [f"d{i}w{j}" for j in range(132)])) for i in range(20)]
+    inner = [f"s{j}" for j in range(110)]
+    rows += [(100, " ".join(inner)), (101, " ".join(inner + [f"longer-{j}" for j in range(5)]))]
+    got = collected(ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, 0.95))
+    assert {i: row.component_id for i, row in got.items()} == {i: min(i, 100) for i, _ in rows}
+
+
 @pytest.mark.parametrize("window", [2, 20])
 def test_removed_repeats_equal_brute_force(docs, window):
     seen, expected = set(), {}
