@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import (language, main_text, nearest, ngram_join, packing, piece_lattice, quality,
+from ratingscope.llm import (language, line_repeats, main_text, nearest, ngram_join, packing, piece_lattice, quality,
                              repeats, toxicity)
 from ratingscope.llm.common import fold, read
 
@@ -75,3 +75,10 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = piece_lattice.encode(read(spark, data_dir, "documents"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
                           F.sha2(piece_lattice.decode("ids"), 256).alias("decoded_sha256"))
+
+
+def documents_without_frequent_lines(spark: SparkSession, data_dir: str, min_docs: int = 10) -> DataFrame:
+    """Per document, how many lines it shares with ``min_docs`` documents or more, and a digest of the others."""
+    kept = line_repeats.drop_frequent_lines(read(spark, data_dir, "documents").select("doc_id", "text"), min_docs)
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
