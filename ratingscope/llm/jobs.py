@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.llm import (language, line_repeats, main_text, nearest, ngram_join, packing, piece_lattice, quality,
-                             repeats, toxicity)
+                             repeats, token_alignment, toxicity)
 from ratingscope.llm.common import fold, read
 
 
@@ -82,3 +82,8 @@ def documents_without_frequent_lines(spark: SparkSession, data_dir: str, min_doc
     kept = line_repeats.drop_frequent_lines(read(spark, data_dir, "documents").select("doc_id", "text"), min_docs)
     return kept.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def token_alignment_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and how usual its token links are."""
+    return token_alignment.align_tokenizers(read(spark, data_dir, "documents"))
