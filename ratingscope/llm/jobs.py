@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.llm import (language, line_repeats, main_text, nearest, ngram_join, packing, piece_lattice, quality,
-                             repeats, token_alignment, toxicity)
+                             ranked_search, repeats, token_alignment, toxicity)
 from ratingscope.llm.common import fold, read
 
 
@@ -87,3 +87,8 @@ def documents_without_frequent_lines(spark: SparkSession, data_dir: str, min_doc
 def token_alignment_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a byte-level and a piece vocabulary cut every document, and how usual its token links are."""
     return token_alignment.align_tokenizers(read(spark, data_dir, "documents"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every benchmark item, the documents that share most of its rare terms."""
+    return ranked_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k)

@@ -24,10 +24,10 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.llm.common import pack_arrays, unpack_arrays
 from ratingscope.session import cut_lineage
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -101,16 +101,6 @@ def _vocabularies(byte_file: str, piece_file: str) -> _Vocabularies:
     return _Vocabularies(byte_file, piece_file)
 
 
-def pack_arrays(*arrays: np.ndarray) -> bytes:
-    """Arrays of whole numbers of one length as one zstd frame."""
-    return zstandard.ZstdCompressor(level=1).compress(np.concatenate([a.astype("<i8") for a in arrays]).tobytes())
-
-
-def unpack_arrays(packed: bytes, n: int) -> np.ndarray:
-    """The ``n`` arrays that :func:`pack_arrays` put together."""
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), "<i8").reshape(n, -1)
-
-
 def align(ids: tuple[np.ndarray, np.ndarray], lengths: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Links and groups of two token sequences over the same bytes.
 
