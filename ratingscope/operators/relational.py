@@ -103,6 +103,16 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_bag: str, right_ba
     )
 
 
+def flatten_bags(groups: DataFrame, left_bag: str, right_bag: str) -> DataFrame:
+    """Each group's left rows paired with each of its right rows, as two struct columns named ``left`` and ``right``.
+
+    A group with an empty bag gives no rows, so flattening a cogroup is the
+    inner join of its two sides.
+    """
+    return (groups.select(F.explode(left_bag).alias("left"), right_bag)
+            .select("left", F.explode(right_bag).alias("right")))
+
+
 def contains_text(column: str | Column, text: str) -> Column:
     """Case-sensitive literal substring test; null never matches."""
     return col_of(column).contains(text)

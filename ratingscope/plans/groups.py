@@ -109,3 +109,16 @@ def flattened_reviews_outside_region(spark: SparkSession, data_dir: str, pattern
     if output:
         write_delimited(result, output, ":")
     return result
+
+
+def review_groups_outside_region(spark: SparkSession, data_dir: str, pattern: str = ".*CA.*") -> DataFrame:
+    """Every reviewed business with all its reviews and those of its records outside a region.
+
+    Records whose address matches ``pattern`` as a whole, or is missing, are
+    left out; a business without others has an empty bag. ``flatten_bags``
+    turns the groups into one row for each pair of review and record.
+    """
+    local = tables.businesses(spark, data_dir).where(
+        F.col("full_address").isNotNull() & ~full_match("full_address", pattern))
+    return cogroup(tables.reviews(spark, data_dir).select(*REVIEW_COLUMNS), local.select(*BUSINESS_COLUMNS),
+                   "business_id", "reviews", "businesses", how="left")

@@ -10,10 +10,11 @@ from pyspark.sql import types as T
 
 from ratingscope.functions.vectors import nonzero, total
 from ratingscope.operators.pairs import pair_gram
-from ratingscope.session import cut_lineage
+from ratingscope.operators.products import top_products
 from ratingscope.operators.relational import top_k, top_k_per_group
 from ratingscope.plans.clustering import padded_vectors
 from ratingscope.plans.ratings import cells
+from ratingscope.session import cut_lineage
 from ratingscope.sources import tables
 
 
@@ -71,7 +72,7 @@ def _rank_and_title(scored: DataFrame, movies: DataFrame, k: int) -> DataFrame:
 
 
 def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int = 5,
-                   match: str = "exact", include_self: bool = False, center: str = "all") -> DataFrame:
+                   center: str = "all") -> DataFrame:
     """The k movies most similar to the probe by cosine of mean-centred dense vectors.
 
     Each vector is centred on the mean of its non-zero cells: every cell,
@@ -79,23 +80,11 @@ def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int
     ``center="observed"``. Vectors are zero-padded to the longest length. The
     probe's single row is fetched (one vector), then all vectors are scored
     in one vectorised pass with no join.
-
-    ``match="exact"`` takes the vector whose id equals ``movie_id``;
-    ``match="contains"`` takes the smallest id whose decimal text contains
-    it (so 1 also finds 11 when there is no 1). ``include_self`` keeps the
-    probe among the scored movies; with ``match="contains"`` and ``k=6``
-    this is the listing of the probe followed by its five nearest movies.
     """
     if center not in CENTRES:
         raise ValueError(f"unknown center: {center}")
     padded, _ = padded_vectors(tables.item_vectors(spark, data_dir))
-    if match == "exact":
-        found = padded.where(F.col("movie_id") == movie_id)
-    elif match == "contains":
-        found = padded.where(F.col("movie_id").cast("string").contains(str(movie_id)))
-    else:
-        raise ValueError(f"unknown match: {match}")
-    probe = found.orderBy("movie_id").select("movie_id", "v").first()
+    probe = padded.where(F.col("movie_id") == movie_id).select("movie_id", "v").first()
     movies = tables.movies(spark, data_dir)
     empty = spark.createDataFrame([], "movie_id bigint, similarity double")
     if probe is None:
@@ -104,12 +93,42 @@ def similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 1, k: int
     _, rated, norm = _centre(p[None, :], center)
     if rated[0] == 0 or norm[0] == 0:
         return _rank_and_title(empty, movies, k)
-    candidates = padded if include_self else padded.where(F.col("movie_id") != probe["movie_id"])
-    scored = (candidates.select("movie_id", dense_cosine_to(p, center)("v").alias("similarity"))
+    scored = (padded.where(F.col("movie_id") != probe["movie_id"])
+              .select("movie_id", dense_cosine_to(p, center)("v").alias("similarity"))
               .where(F.col("similarity").isNotNull()))
     return _rank_and_title(scored, movies, k)
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def centred_unit(vectors: pd.Series) -> pd.Series:
+    """Vectors centred on the mean of their non-zero cells and scaled to length 1; null if that is undefined."""
+    if len(vectors) == 0:
+        return pd.Series([], dtype=object)
+    centred, rated, norm = _centre(np.stack(vectors.to_numpy()))
+    return pd.Series([row / n if some and n > 0 else None for row, some, n in zip(centred, rated, norm)])
+
+
+def similar_movies_many_probes(spark: SparkSession, data_dir: str, text: str = "1", k: int = 5,
+                               include_self: bool = False) -> DataFrame:
+    """The k most similar movies of every movie whose id, in decimal digits, contains ``text``.
+
+    Similarity is that of :func:`similar_movies`. All probes are searched at
+    once, block by block (see ``top_products``), and each is compared with all
+    movies, other probes included; with ``include_self`` also with itself.
+    Similarities are ranked on 9 decimals. Movies without a catalogue row are
+    dropped after ranking, so their rank stays unused.
+    """
+    padded, _ = padded_vectors(tables.item_vectors(spark, data_dir))
+    units = cut_lineage(padded.select("movie_id", centred_unit("v").alias("vector")).where("vector is not null"))
+    excluded = F.lit(None).cast("array<long>") if include_self else F.array("movie_id")
+    probes = (units.where(F.col("movie_id").cast("string").contains(text))
+              .select(F.col("movie_id").alias("query_id"), "vector", excluded.alias("excluded")))
+    best = top_products(probes, units.withColumnRenamed("movie_id", "item_id"), k, decimals=9, block=2048)
+    return (best.withColumnsRenamed({"query_id": "probe_id", "item_id": "movie_id", "value": "similarity"})
+            .join(tables.movies(spark, data_dir), "movie_id")
+            .select("probe_id", "rank", "movie_id", "title", "genres", "similarity"))
+
+
 def centred_cells(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current cells centred on each movie's mean cell, and each movie's centred norm.
 

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ratingscope.operators import products
 from ratingscope.plans import clustering, factorization
 
 
@@ -185,20 +186,20 @@ def test_constant_start_first_user_solve_matches_numpy(spark, sf001):
 
 
 @pytest.mark.parametrize("cells", [16 * 1024 * 1024, 7, 1])
-def test_top_unrated_scoring_matches_brute_force(monkeypatch, cells):
-    monkeypatch.setattr(factorization, "SCORE_CELLS", cells)
+def test_best_products_of_a_block_match_brute_force(cells):
     rng = np.random.default_rng(3)
     ids = np.array([40, 7, 12, 3, 25, 31, 9], dtype=np.int64)
     matrix = rng.integers(-2, 3, size=(len(ids), 2)).astype(np.float64)   # small integers: many ties
     users = pd.DataFrame({
-        "user_id": np.arange(1, 7, dtype=np.int64),
-        "factors": [rng.integers(-2, 3, size=2).astype(np.float64) for _ in range(6)],
-        "rated": [[7, 3], None, list(ids), [99], [], [25]],
+        "query_id": np.arange(1, 7, dtype=np.int64),
+        "vector": [rng.integers(-2, 3, size=2).astype(np.float64) for _ in range(6)],
+        "excluded": [[7, 3], None, list(ids), [99], [], [25]],
     })
-    out = pd.concat(list(factorization._top_unrated(ids, matrix, 3)([users.iloc[:4], users.iloc[4:]])))
+    items = pd.DataFrame({"item_id": ids, "vector": list(matrix)})
+    out = products.best_of_block(users, items, 3, None, cells)
     for row in users.itertuples():
-        rated = set(row.rated or [])
-        scored = sorted((-float(np.dot(row.factors, matrix[i])), int(m)) for i, m in enumerate(ids) if m not in rated)
+        rated = set(row.excluded or [])
+        scored = sorted((-float(np.dot(row.vector, matrix[i])), int(m)) for i, m in enumerate(ids) if m not in rated)
         expected = [(m, -s) for s, m in scored[:3]]
-        got = [(r.movie_id, r.prediction) for r in out[out.user_id == row.user_id].itertuples()]
+        got = [(r.item_id, r.value) for r in out[out.query_id == row.query_id].itertuples()]
         assert got == expected

@@ -278,7 +278,7 @@ def test_business_by_id_returns_one_stored_record(spark, dataset):
                                        location=scratch_dir()).count() == 0
 
 
-def test_contains_probe_lists_itself_then_its_nearest(spark):
+def test_every_matching_probe_lists_itself_then_its_nearest(spark):
     folder = tempfile.mkdtemp(prefix="probe-match-")
     vectors = {5: [1.0, 2.0, 0.0, 4.0], 11: [5.0, 1.0, 3.0, 0.0], 12: [4.0, 1.0, 3.0, 1.0],
                21: [1.0, 5.0, 1.0, 2.0], 30: [5.0, 2.0, 4.0, 1.0], 41: [0.0, 0.0, 2.0, 5.0],
@@ -287,13 +287,15 @@ def test_contains_probe_lists_itself_then_its_nearest(spark):
         f"{folder}/item_vectors.parquet")
     pd.DataFrame({"movie_id": list(vectors), "title": [f"Movie {m}" for m in vectors],
                   "genres": ["Drama"] * len(vectors)}).to_parquet(f"{folder}/movies.parquet")
-    # 1 is no id; 11, 12, 21 and 41 contain it and 11 is the smallest, so 11 is the probe.
-    literal = similarity.similar_movies(spark, folder, movie_id=1, k=6, match="contains",
-                                        include_self=True).orderBy("rank").collect()
-    exact = similarity.similar_movies(spark, folder, movie_id=11, k=5).orderBy("rank").collect()
-    assert [r.movie_id for r in literal] == [11] + [r.movie_id for r in exact]
-    assert abs(literal[0].similarity - 1.0) < 1e-12
-    assert 50 not in [r.movie_id for r in literal]
+    # 1 is no id, but 11, 12, 21 and 41 contain it: all four are probes.
+    found = similarity.similar_movies_many_probes(spark, folder, "1", k=6, include_self=True).orderBy("rank").collect()
+    assert {r.probe_id for r in found} == {11, 12, 21, 41}
+    for probe in (11, 12, 21, 41):
+        listed = [r for r in found if r.probe_id == probe]
+        exact = similarity.similar_movies(spark, folder, movie_id=probe, k=5).orderBy("rank").collect()
+        assert [r.movie_id for r in listed] == [probe] + [r.movie_id for r in exact]
+        assert abs(listed[0].similarity - 1.0) < 1e-12
+        assert 50 not in [r.movie_id for r in listed]
     assert similarity.similar_movies(spark, folder, movie_id=1).count() == 0
 
 
