@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 # Folders written by this process; nothing else is ever removed.
 _written: set[str] = set()
+# By location, the parts that the last automatic compaction replaced; open reads may still need them.
+_replaced: dict[str, list[str]] = {}
 MOST_PARTS = 32
 
 
@@ -49,8 +51,8 @@ class KeyedTable:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{name}")
         return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _latest(self) -> tuple[int, list[str] | None]:
-        """Number and parts of the latest published version; no parts list if the table does not exist."""
+    def _latest(self, version: int | None = None) -> tuple[int, list[str] | None]:
+        """Number and parts of a published version, by default the latest; no parts list if there is no table."""
         folder, files = self._path("versions")
         if not files.exists(folder):
             return 0, None
@@ -58,10 +60,11 @@ class KeyedTable:
                    if (name := status.getPath().getName()).endswith(".json") and name[:-5].isdigit()]
         if not numbers:
             return 0, None
-        path, files = self._path(f"versions/{max(numbers):012d}.json")
+        number = max(numbers) if version is None else version
+        path, files = self._path(f"versions/{number:012d}.json")
         stream = files.open(path)
         try:
-            return max(numbers), json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            return number, json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
@@ -111,27 +114,52 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._latest()[1] is not None
 
-    def read(self) -> DataFrame:
-        """The current rows, one per key."""
-        parts = self._latest()[1]
+    def version(self) -> int:
+        """Number of the latest version; every load, compaction and truncation publishes one."""
+        return self._latest()[0]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, one per key, or those of an earlier version whose files have not been freed."""
+        parts = self._latest(version)[1]
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         stored = self.spark.read.schema(self.schema).parquet(*[f"{self.location}/{part}" for part in parts])
         return stored if len(parts) == 1 else self._one_per_key(stored)
 
     def load(self, rows: DataFrame) -> KeyedTable:
-        """Upsert ``rows``; only they are written. Many small parts are compacted now and then."""
+        """Upsert ``rows``; only they are written.
+
+        Many small parts are compacted now and then. The replaced ones are freed
+        by the compaction after, so reads that began before it still find them.
+        """
         number, parts = self._latest()
         new = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        self._publish(number, [*(parts or []), self._write(self._one_per_key(new))])
-        return self.compact() if len(parts or []) >= MOST_PARTS else self
+        parts = [*(parts or []), self._write(self._one_per_key(new))]
+        self._publish(number, parts)
+        if len(parts) > MOST_PARTS:
+            self._publish(number + 1, [self._write(self.read())])
+            self._free(_replaced.pop(self.location, []))
+            _replaced[self.location] = parts
+        return self
+
+    def changes(self, since: int, until: int, columns: Sequence[str], keys: DataFrame) -> DataFrame:
+        """What became of the rows of ``keys`` from version ``since`` to ``until``: the key and ``change``.
+
+        A change is ``added``, ``removed``, ``changed`` (another value in one of
+        ``columns``; nulls are equal) or ``unchanged``.
+        """
+        old, new = (self.read(version).join(keys, self.key, "left_semi").select(*self.key, F.struct(*columns).alias(side))
+                    for version, side in ((since, "__old"), (until, "__new")))
+        change = (F.when(F.col("__old").isNull(), "added").when(F.col("__new").isNull(), "removed")
+                  .when(F.col("__old").eqNullSafe(F.col("__new")), "unchanged").otherwise("changed"))
+        return old.join(new, self.key, "full").select(*self.key, change.alias("change"))
 
     def compact(self) -> KeyedTable:
         """Rewrite all parts as one and free the old ones; earlier reads must have finished."""
         number, parts = self._latest()
         if parts and len(parts) > 1:
             self._publish(number, [self._write(self.read())])
-            self._free(parts)
+            self._free(parts + _replaced.pop(self.location, []))
         return self
 
     def lookup(self, **values) -> DataFrame:
@@ -145,7 +173,7 @@ class KeyedTable:
         """Remove every row and free the files."""
         number, parts = self._latest()
         self._publish(number, [])
-        self._free(parts or [])
+        self._free((parts or []) + _replaced.pop(self.location, []))
         return self
 
     def drop(self) -> None:
@@ -153,7 +181,7 @@ class KeyedTable:
         number, parts = self._latest()
         if parts is not None:
             self._publish(number, None)
-            self._free(parts)
+            self._free(parts + _replaced.pop(self.location, []))
 
 
 def table_name(prefix: str, location: str) -> str:
