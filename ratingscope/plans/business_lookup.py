@@ -9,6 +9,7 @@ from ratingscope.functions.address import category_names, postal_code, state_cod
 from ratingscope.functions.text import record_line
 from ratingscope.operators.relational import first_record_per_key, top_k_per_group, union_tagged
 from ratingscope.plans.business_ranking import BUSINESS_COLUMNS, business_states
+from ratingscope.session import cut_lineage, step_dir
 from ratingscope.sources import tables
 from ratingscope.sources.text import write_lines
 
@@ -20,13 +21,13 @@ def businesses_in_place(spark: SparkSession, data_dir: str, place: str = "Palo A
     """Distinct ids of businesses with a record whose address contains ``place``.
 
     ``contains`` is pushed into the Parquet scan as a string filter; the
-    distinct is a partial aggregate. With ``output``, ids are written as
-    text, one per line.
+    distinct is a partial aggregate. The ids are also written as text,
+    one per line, to ``output`` or a new work folder.
     """
     business = tables.businesses(spark, data_dir)
     result = business.where(F.col("full_address").contains(place)).select("business_id").distinct()
-    if output:
-        write_lines(result, output)
+    result = cut_lineage(result)
+    write_lines(result, step_dir(spark, output, "businesses-in-place"))
     return result
 
 

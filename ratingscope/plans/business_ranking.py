@@ -15,6 +15,7 @@ from ratingscope.functions.address import state_code
 from ratingscope.functions.text import decimal_text, full_match, record_line
 from ratingscope.operators.relational import (average_by, first_record_per_key, top_k,
                                               top_k_per_group)
+from ratingscope.session import cut_lineage, step_dir
 from ratingscope.sources import tables
 from ratingscope.sources.text import write_delimited, write_lines
 
@@ -79,24 +80,22 @@ def top_rated_business_details(spark: SparkSession, data_dir: str, k: int = 10,
 
     The first record is the one with the smallest address, then categories,
     nulls first. An id without a record keeps its slot but returns no row.
-    With ``output``, the rows are also written as tab-separated text.
+    The rows are also written as tab-separated text, to ``output`` or a new work folder.
     """
-    result = _top_details(spark, data_dir, k)
-    if output:
-        write_delimited(result.orderBy("rank").drop("rank"), output, "\t")
+    result = cut_lineage(_top_details(spark, data_dir, k))
+    write_delimited(result.orderBy("rank").drop("rank"), step_dir(spark, output, "top-rated"), "\t")
     return result
 
 
 def top_rated_report_lines(spark: SparkSession, data_dir: str, k: int = 10,
                            output: str | None = None) -> DataFrame:
-    """The top-rated details rendered as tab-separated lines (no header)."""
+    """The top-rated details as tab-separated lines (no header), also written to ``output`` or a new work folder."""
     details = _top_details(spark, data_dir, k)
-    lines = details.select(
+    lines = cut_lineage(details.select(
         "rank",
         record_line(["business_id", "full_address", "categories",
-                     decimal_text("avg_stars")], "\t").alias("line"))
-    if output:
-        write_lines(lines.orderBy("rank").select("line"), output)
+                     decimal_text("avg_stars")], "\t").alias("line")))
+    write_lines(lines.orderBy("rank").select("line"), step_dir(spark, output, "top-rated-lines"))
     return lines.select("line")
 
 
@@ -124,21 +123,26 @@ def _region_top(spark: SparkSession, data_dir: str, pattern: str, k: int, inside
     joined = local.join(avg, "business_id")
     result = top_k(joined, [F.col("avg_stars").desc(), F.col("business_id").asc(),
                             F.col("full_address").asc(), F.col("categories").asc()], k)
-    result = result.select(*BUSINESS_COLUMNS, "avg_stars", "rank")
-    if output:
-        write_delimited(result.orderBy("rank").drop("rank"), output, ":")
+    result = cut_lineage(result.select(*BUSINESS_COLUMNS, "avg_stars", "rank"))
+    write_delimited(result.orderBy("rank").drop("rank"), step_dir(spark, output, "region"), ":")
     return result
 
 
 def top_rated_in_region(spark: SparkSession, data_dir: str, pattern: str = ".*CA.*", k: int = 10,
                         output: str | None = None) -> DataFrame:
-    """Top k complete records whose address matches ``pattern`` as a whole string."""
+    """Top k complete records whose address matches ``pattern`` as a whole string.
+
+    They are also written as colon-separated text, to ``output`` or a new work folder.
+    """
     return _region_top(spark, data_dir, pattern, k, True, output)
 
 
 def top_rated_outside_region(spark: SparkSession, data_dir: str, pattern: str = ".*CA.*",
                              k: int = 10, output: str | None = None) -> DataFrame:
-    """Top k complete records whose non-null address does not match ``pattern``."""
+    """Top k complete records whose non-null address does not match ``pattern``.
+
+    They are also written as colon-separated text, to ``output`` or a new work folder.
+    """
     return _region_top(spark, data_dir, pattern, k, False, output)
 
 

@@ -10,6 +10,7 @@ mean per cluster per task).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from ratingscope.functions.vectors import pad
 from ratingscope.operators.relational import top_k_per_group
+from ratingscope.session import cut_lineage
 from ratingscope.sources import tables
 
 
@@ -125,19 +127,18 @@ def kmeans_round_trace(spark: SparkSession, data_dir: str, k: int = 10, rounds:
 
 
 def movie_cluster_report(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = 10,
-                         per_cluster: int = 5, show: bool = False) -> DataFrame:
+                         per_cluster: int = 5) -> DataFrame:
     """Up to ``per_cluster`` titled movies of each cluster (smallest ids first).
 
-    A member without a catalogue row keeps its slot but is dropped. With
-    ``show``, one block per cluster is printed.
+    A member without a catalogue row keeps its slot but is dropped. The
+    at most ``k * per_cluster`` rows are also printed, one block per cluster.
     """
     result = fit_kmeans(tables.item_vectors(spark, data_dir), k, rounds)
     firsts = top_k_per_group(result.assignments, "cluster", [F.col("movie_id").asc()], per_cluster)
-    report = firsts.join(tables.movies(spark, data_dir), "movie_id").select(
-        "cluster", "movie_id", "title", "genres")
-    if show:
-        for row in report.orderBy("cluster", "movie_id").collect():
-            print(f"cluster {row['cluster']}: {row['movie_id']} {row['title']} {row['genres']}")
+    report = cut_lineage(firsts.join(tables.movies(spark, data_dir), "movie_id").select(
+        "cluster", "movie_id", "title", "genres"))
+    for cluster, rows in groupby(report.orderBy("cluster", "movie_id").collect(), key=lambda row: row["cluster"]):
+        print(f"cluster {cluster}", *(f"  {row['movie_id']} {row['title']} {row['genres']}" for row in rows), sep="\n")
     return report
 
 

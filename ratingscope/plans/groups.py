@@ -14,6 +14,7 @@ from ratingscope.functions.text import decimal_text, full_match
 from ratingscope.operators.relational import cogroup
 from ratingscope.plans.business_ranking import BUSINESS_COLUMNS
 from ratingscope.plans.business_lookup import REVIEW_COLUMNS
+from ratingscope.session import cut_lineage, step_dir
 from ratingscope.sources import tables
 from ratingscope.sources.text import write_delimited, write_lines
 
@@ -41,12 +42,11 @@ def business_review_cogroup(spark: SparkSession, data_dir: str, n: int = 5,
                             output: str | None = None) -> DataFrame:
     """The ``n`` smallest business ids of either table with both bags of rows.
 
-    With ``output``, the groups are also written as colon-separated lines
-    with ``{(...),(...)}`` bags.
+    The groups are also written as colon-separated lines with
+    ``{(...),(...)}`` bags, to ``output`` or a new work folder.
     """
-    groups = _first_groups(spark, data_dir, n)
-    if output:
-        write_lines(groups.orderBy("business_id").select(group_line().alias("value")), output)
+    groups = cut_lineage(_first_groups(spark, data_dir, n))
+    write_lines(groups.orderBy("business_id").select(group_line().alias("value")), step_dir(spark, output, "groups"))
     return groups
 
 
@@ -78,11 +78,10 @@ def group_line() -> Column:
 
 def business_review_group_lines(spark: SparkSession, data_dir: str, n: int = 5,
                                 output: str | None = None) -> DataFrame:
-    """The first ``n`` cogroups rendered as text lines with nested bags."""
+    """The first ``n`` cogroups as text lines with nested bags, also written to ``output`` or a new work folder."""
     groups = _first_groups(spark, data_dir, n)
-    lines = groups.select("business_id", group_line().alias("line"))
-    if output:
-        write_lines(lines.orderBy("business_id").select("line"), output)
+    lines = cut_lineage(groups.select("business_id", group_line().alias("line")))
+    write_lines(lines.orderBy("business_id").select("line"), step_dir(spark, output, "group-lines"))
     return lines.select("line")
 
 
@@ -94,7 +93,8 @@ def flattened_reviews_outside_region(spark: SparkSession, data_dir: str, pattern
     Groups are the ``groups`` smallest business ids of reviews; records whose
     address matches ``pattern`` (or is null) are not local. Pairs multiply
     repeats on both sides. The groups are chosen before pairing, so fewer
-    than ``n`` rows may come back.
+    than ``n`` rows may come back. They are also written as colon-separated
+    text, to ``output`` or a new work folder.
     """
     business = tables.businesses(spark, data_dir)
     reviews = tables.reviews(spark, data_dir)
@@ -104,10 +104,9 @@ def flattened_reviews_outside_region(spark: SparkSession, data_dir: str, pattern
         .join(keys, "business_id", "left_semi")
     picked = reviews.join(keys, "business_id", "left_semi")
     pairs = picked.join(local, "business_id").select(*REVIEW_COLUMNS, "full_address", "categories")
-    result = pairs.orderBy("business_id", "review_id", "user_id", "stars",
-                           "full_address", "categories").limit(n)
-    if output:
-        write_delimited(result, output, ":")
+    result = cut_lineage(pairs.orderBy("business_id", "review_id", "user_id", "stars",
+                           "full_address", "categories").limit(n))
+    write_delimited(result, step_dir(spark, output, "flattened"), ":")
     return result
 
 

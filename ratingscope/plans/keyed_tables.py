@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingscope.session import new_work_dir
+from ratingscope.session import cut_lineage, new_work_dir, step_dir
 from ratingscope.sources import tables
 from ratingscope.sources.keyed import KeyedTable, table_name
 from ratingscope.sources.tables import BUSINESS_SCHEMA, REVIEW_SCHEMA
@@ -26,20 +26,31 @@ def review_keyed(spark: SparkSession, location: str, name: str) -> KeyedTable:
                       cluster_by=["stars"])
 
 
+def _saved_then_dropped(found: DataFrame, table: KeyedTable) -> DataFrame:
+    """The rows, saved to the checkpoint folder; their table is truncated and dropped."""
+    saved = cut_lineage(found)
+    table.truncate().drop()
+    return saved
+
+
 def business_by_id(spark: SparkSession, data_dir: str, business_id: str | None = None,
                    location: str | None = None) -> DataFrame:
     """Bulk-load businesses into a keyed table and fetch the stored record of one id.
 
-    Without ``business_id`` the smallest stored id is fetched.
+    Without ``business_id`` the smallest stored id is fetched. A table at
+    ``location`` stays; without one, the table is emptied and dropped once the
+    record has been saved.
     """
-    location = location or new_work_dir(spark, "business-table")
-    table = business_keyed(spark, location, table_name("business", location))
+    folder = step_dir(spark, location, "business-table")
+    table = business_keyed(spark, folder, table_name("business", folder))
     table.create().load(tables.businesses(spark, data_dir))
     stored = table.read()
     if business_id is None:
         wanted = stored.select(F.min("business_id")).scalar()
-        return stored.where(F.col("business_id") == wanted)
-    return table.lookup(business_id=business_id)
+        found = stored.where(F.col("business_id") == wanted)
+    else:
+        found = table.lookup(business_id=business_id)
+    return found if location else _saved_then_dropped(found, table)
 
 
 def reviews_with_stars(spark: SparkSession, data_dir: str, stars: float = 4.0, n: int = 10,
@@ -47,13 +58,14 @@ def reviews_with_stars(spark: SparkSession, data_dir: str, stars: float = 4.0, n
     """Bulk-load reviews into a keyed table and fetch ``n`` stored reviews with ``stars``.
 
     Rows with null stars are not stored; exact repeats collapse, while a
-    re-rated review is a second row.
+    re-rated review is a second row. The table stays or goes as in
+    :func:`business_by_id`.
     """
-    location = location or new_work_dir(spark, "review-table")
-    table = review_keyed(spark, location, table_name("review", location))
+    folder = step_dir(spark, location, "review-table")
+    table = review_keyed(spark, folder, table_name("review", folder))
     table.create().load(tables.reviews(spark, data_dir).where(F.col("stars").isNotNull()))
-    return (table.lookup(stars=float(stars))
-            .orderBy("review_id", "user_id", "business_id").limit(n))
+    found = table.lookup(stars=float(stars)).orderBy("review_id", "user_id", "business_id").limit(n)
+    return found if location else _saved_then_dropped(found, table)
 
 
 LIFECYCLE_SCHEMA = T.StructType([

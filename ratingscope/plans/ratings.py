@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratingscope.functions.address import genre_names, title_year
 from ratingscope.functions.dates import utc_date, utc_month
 from ratingscope.operators.relational import dense_index, top_k_per_group
+from ratingscope.session import cut_lineage, step_dir
 from ratingscope.sources import tables
 from ratingscope.sources.text import vector_line, write_lines
 
@@ -166,11 +167,11 @@ def item_vectors_from_ratings(ratings: DataFrame) -> DataFrame:
 def ratings_to_item_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dense movie-by-user matrix of current ratings, users in ascending id order.
 
-    With ``output``, rows are written as space-separated text, id first.
+    Rows are also written as space-separated text, id first, to ``output`` or a new work folder.
     """
     vectors = item_vectors_from_ratings(tables.ratings(spark, data_dir))
-    if output:
-        write_lines(vectors.select(vector_line("movie_id", "cells").alias("value")), output)
+    vectors = cut_lineage(vectors)
+    write_lines(vectors.select(vector_line("movie_id", "cells").alias("value")), step_dir(spark, output, "item-vectors"))
     return vectors
 
 

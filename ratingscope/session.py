@@ -54,6 +54,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def step_dir(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """Where a job writes: the folder its caller gave, else a fresh one under the checkpoint root."""
+    return given or new_work_dir(spark, purpose)
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` into the shared checkpoint folder and return the saved copy.
 
