@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,3 +51,26 @@ def pack_arrays(*arrays: np.ndarray) -> bytes:
 def unpack_arrays(packed: bytes, n: int) -> np.ndarray:
     """The ``n`` arrays that :func:`pack_arrays` put together."""
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), "<i8").reshape(n, -1)
+
+
+def visible_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary file stands for.
+
+    Such files write a byte as the character of its number, or as one from
+    U+0100 on if that character is not visible.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+
+
+def release_memory() -> None:
+    """Give freed memory back to the operating system.
+
+    The Python processes of an executor live on between tasks and stages, next
+    to its JVM. What their allocators keep would be missing there.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)

@@ -9,9 +9,11 @@ plan depends on the histogram alone, so its size does not grow with the corpus.
 
 from __future__ import annotations
 
+import json
+import math
 import os
+import re
 import struct
-import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -22,27 +24,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingscope.llm.common import release_memory, visible_bytes
 from ratingscope.session import cut_lineage
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-# Punctuation that often follows a word. The vocabulary cuts texts between letters or digits and such signs.
-TRAILING = b".,;:!?#$%*"
-
-
-def _stem(word: bytes) -> bytes:
-    """The part of ``word`` before trailing punctuation, if the vocabulary encodes both by themselves.
-
-    Words of ASCII alone also lose their case, which the vocabulary ignores.
-    """
-    stem = word.rstrip(TRAILING)
-    if len(stem) < len(word) and not stem[-1:].isalnum():
-        # Some letters end in a combining mark once normalised, and marks are encoded with the signs after them.
-        if not unicodedata.normalize("NFC", stem.decode("utf-8")[-1:]).lower()[-1:].isalpha():
-            return word
-    return stem.lower() if stem.isascii() else stem
+# How the vocabulary cuts words up to U+00FF, once in lower case: letters, single digits, and runs of other signs.
+LETTERS, DIGITS = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾"
+PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\t-\r \x85\xa0{LETTERS}{DIGITS}]+")
+WORD_END = b"\xff"  # stands for the mark at the end of a word; no UTF-8 text holds this byte
 
 
 class _WordIds(dict):
@@ -50,28 +42,39 @@ class _WordIds(dict):
 
     The vocabulary never joins text across white space, so a text's ids are
     those of its words in order, and frequent words are encoded only once.
-    Words that differ in trailing punctuation share the encoding of their stem.
+    Words of Latin letters are merged by a faster encoder with the same
+    vocabulary, others and special tokens by the tokenizer itself.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 150_000):
+        import tiktoken
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.tokenizer.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        value, special = visible_bytes(), {token["content"] for token in content["added_tokens"]}
+        ranks = {bytes(map(value.__getitem__, token.removesuffix("</w>"))) + (WORD_END if token.endswith("</w>") else b""): i
+                 for token, i in content["model"]["vocab"].items() if token not in special}
+        self.merge = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
 
     def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode the words of some texts that were not seen before, in one call."""
+        """Encode the words of some texts that were not seen before."""
         if len(self) > self.most:
             self.trim(self.most // 2)
-        stems = {word: _stem(word) for word in set().union(*texts).difference(self)}
-        tails = {word[len(stem):] for word, stem in stems.items()}
-        new = list(tails.union(stems.values()).difference(self))
-        found = self.tokenizer.encode_batch_fast([part.decode("utf-8") for part in new], add_special_tokens=False)
-        self.update((part, struct.pack(f"<{len(ids)}I", *ids)) for part, ids in zip(new, (e.ids for e in found)))
-        self.update((word, self[stem] + self[word[len(stem):]]) for word, stem in stems.items() if word != stem)
-
-    def trim(self, most: int = 100_000) -> None:
+        others = []
+        for word in set().union(*texts).difference(self):
+            text = word.decode("utf-8")
+            if "<|" in text or not text.isascii() and max(text) > "ÿ":
+                others.append(word)
+                continue
+            ids = [i for part in PARTS.findall(text.lower()) for i in self.merge(part.encode() + WORD_END)]
+            self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        found = self.tokenizer.encode_batch_fast([word.decode("utf-8") for word in others], add_special_tokens=False)
+        self.update((word, struct.pack(f"<{len(e.ids)}I", *e.ids)) for word, e in zip(others, found))
+
+    def trim(self, most: int = 50_000) -> None:
         """Keep the words seen first, mostly frequent ones."""
         for word in list(self)[most:]:
             del self[word]
@@ -109,6 +112,7 @@ def token_pieces(docs: DataFrame, window: int, end_id: int = 1, tokenizer_file:
                              for start in range(0, total, window)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
         known.trim()
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
 
@@ -199,23 +203,25 @@ def _slots(spark: SparkSession, plan: list[tuple[tuple[int, ...], int]], window:
     return spark.createDataFrame(rows, "length long, first long, last long, sequence long, offset long")
 
 
-def pack(pieces: DataFrame, window: int = 2048, salts: int = 64) -> DataFrame:
+def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     """Give every piece (a ``length`` from 1 to ``window``) its ``sequence_id`` and ``offset``.
 
     ``pieces`` is read several times and should be saved. Pieces of one length
-    are numbered in ``salts`` parts, so a length shared by many documents is
-    spread over tasks. An empty table gives an empty result.
+    are numbered in about as many parts as a part may have rows, so a length
+    shared by many documents is spread over tasks. An empty table gives an
+    empty result.
     """
     spark = pieces.sparkSession
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts)))
-    sizes = salted.groupBy("length", "salt").agg(F.count("*").alias("n"))
+    salts = math.isqrt(pieces.count()) + 1
+    salted = pieces.withColumn("__salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts)))
+    sizes = salted.groupBy("length", "__salt").agg(F.count("*").alias("n"))
     counts = {row["length"]: row["n"] for row in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     histogram = np.array([counts.get(n, 0) for n in range(window + 1)])
-    before = Window.partitionBy("length").orderBy("salt")
-    offsets = sizes.select("length", "salt", (F.sum("n").over(before) - F.col("n")).alias("before"))
-    within = Window.partitionBy("length", "salt").orderBy("doc_id", "start")
+    before = Window.partitionBy("length").orderBy("__salt")
+    offsets = sizes.select("length", "__salt", (F.sum("n").over(before) - F.col("n")).alias("before"))
+    within = Window.partitionBy("length", "__salt").orderBy("doc_id", "start")
     ranked = (salted.withColumn("rank", F.row_number().over(within) - 1)
-              .join(F.broadcast(offsets), ["length", "salt"])  # at most window * salts rows
+              .join(offsets, ["length", "__salt"])
               .withColumn("rank", F.col("rank") + F.col("before")))
     slots = F.broadcast(_slots(spark, packing_plan(histogram, window), window))
     placed = ranked.join(slots, (ranked["length"] == slots["length"]) & (ranked["rank"] >= slots["first"])

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.common import pack_arrays, unpack_arrays
+from ratingscope.llm.common import pack_arrays, unpack_arrays, visible_bytes
 from ratingscope.session import cut_lineage
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -49,10 +49,7 @@ class ByteTokenizer:
 
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        # Such vocabularies write a byte as the character of its number, or from U+0100 on if that is not visible.
-        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [byte for byte in range(256) if byte not in visible]
-        value = {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+        value = visible_bytes()
         special = {token["content"] for token in content["added_tokens"]}
         ranks = {bytes(map(value.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ratingscope.llm import (language, main_text, nearest, ngram_join, order_minhash, packing, piece_lattice, quality,
                              repeats, toxicity)
@@ -94,13 +95,15 @@ def test_packing_places_every_piece_once(docs):
 
 def test_ids_of_words_equal_ids_of_whole_texts():
     odd = ["J\u030c. J\u030c", "\u01c5. \u0130. \u0130!", "<|endoftext|>.", "a'S. Don't! ' ...", "x\u00bb. 1. 2,3 \u00bd.", "E\u0301?"]
+    odd += ["a<|endoftext|>b <|ENDOFTEXT|>, <|startoftext|>", "NIÑO's ¿Qué? 1½ x²³ aªº\xa0b\x85c \x1c\x1d it'll we'd'", "x" * 5000 + "É" * 3000]
     odd += [" ".join(f"{chr(i)}. A{chr(i)}" for i in range(start, start + 64)) for start in range(0x21, 0x3000, 64)]
-    known = packing._WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    known, plain = packing._WordIds(path), Tokenizer.from_file(path)
     for text in [text for text in texts() if text] + odd:
         words = text.encode().split()
         known.learn([words])
         ids = np.frombuffer(b"".join(known[word] for word in words), "<u4").tolist()
-        assert ids == known.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_decode_to_the_text(docs):
