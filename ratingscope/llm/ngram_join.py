@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.llm.common import release_memory
 from ratingscope.llm.components import connected_components
 from ratingscope.llm.hash_filter import HashFilter
 from ratingscope.session import cut_lineage
@@ -159,6 +160,7 @@ def _candidates(keyed: DataFrame, small: int, similarity: float, all_pairs: bool
                 found.clear()
         found.update(met(group))
         yield counted()
+        release_memory()
 
     return cut_lineage(keyed.repartition("key").sortWithinPartitions("key", "id")
                        .mapInPandas(pairs, "a long, b long, needed long, times long")
@@ -179,6 +181,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) ->
             batch = batch[wanted.passes(batch["hash"].to_numpy(np.int64).view(np.uint64))]
             yield pd.DataFrame({"id": batch["id"],
                                 "elements": [shingle_set(text, words)[0].tobytes() for text in batch["text"]]})
+        release_memory()
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
