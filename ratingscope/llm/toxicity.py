@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.common import labelled_sample
+from ratingscope.llm.common import labelled_sample, release_memory
 
 STEM_LENGTHS = range(3, 9)
 # Digits and signs written in place of a letter.
@@ -246,6 +246,8 @@ def _count(sample: DataFrame, terms_of) -> DataFrame:
             part = terms[at:at + 50_000]
             yield pd.DataFrame({"term": part, "toxic": [toxic[t] for t in part],
                                 "other": [other[t] for t in part]})
+        toxic.clear(), other.clear(), terms.clear()
+        release_memory()
 
     return (sample.mapInPandas(counted, "term string, toxic long, other long")
             .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
@@ -296,6 +298,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_t
             seen = model.hits()
             for batch in batches:
                 yield pd.DataFrame({"label": batch["label"], "row": [_features(t, seen) for t in batch["text"]]})
+            seen.clear()
+            release_memory()
 
         rows = sample.mapInPandas(features, "label double, row array<double>").toPandas()
         learned = _logistic(np.array(rows["row"].tolist()), rows["label"].to_numpy())
@@ -313,5 +317,7 @@ def toxicity_score(text: str | Column, model: ToxicityModel) -> Column:
         for batch in batches:
             rows = np.array([_features(t, seen) for t in batch]).reshape(-1, FEATURES)
             yield pd.Series(1 / (1 + np.exp(-np.clip(rows @ weights + model.bias, -30, 30))))
+        seen.clear()
+        release_memory()
 
     return score(text)
