@@ -49,13 +49,16 @@ def fit_index(vectors: DataFrame, sample_rows: int = 10000, list_rows: int = 100
               neighbours: int = 20, cover: float = 0.985, seed: int = 5) -> ListIndex | None:
     """Fit centroids on at most ``sample_rows`` vectors; None if there is no vector.
 
+    Only vectors of the most usual length count (of equally usual ones, the shortest).
     The number of lists follows the number of vectors. As many lists are probed
     as hold ``cover`` of the sample's own nearest neighbours.
     """
-    total = vectors.count()
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
-    if not len(rows):
+    usual = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    if usual is None:
         return None
+    width, total = usual
+    rows = (vectors.where(F.size("vector") == width)
+            .orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas())
     sample, rng = _matrix(rows["vector"]), np.random.default_rng(seed)
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     lists = int(min(most_lists, max(1, total // list_rows), max(1, len(unit) // 8)))
@@ -78,18 +81,20 @@ def fit_index(vectors: DataFrame, sample_rows: int = 10000, list_rows: int = 100
     return ListIndex(centroids, rotation, probes, rows["vec_id"].to_numpy(), sample)
 
 
-def scan_list(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, vectors: np.ndarray, vec_ids: np.ndarray,
-              rotation: np.ndarray, neighbours: int, doubt: float = 3.0) -> Iterator[tuple[int, list, list]]:
+def scan_list(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, known: list, vectors: np.ndarray,
+              vec_ids: np.ndarray, rotation: np.ndarray, neighbours: int, doubt: float = 3.0) -> Iterator[tuple[int, list, list]]:
     """The nearest vectors of one list for each query, as (query_id, vec_ids, scores).
 
-    Candidates that score below ``least`` are of no use. ``doubt`` is the
-    number of standard errors a partial distance must exceed its limit by.
+    Candidates that score below ``least`` are of no use. ``known`` holds each
+    query's vectors that set this bound; they are never given up. ``doubt`` is
+    the number of standard errors a partial distance must exceed its limit by.
     """
+    place = {vec_id: at for at, vec_id in enumerate(vec_ids.tolist())}
     turned, width = vectors @ rotation, vectors.shape[1]
     columns = [np.ascontiguousarray(turned[:, at:at + BLOCK]) for at in range(0, width, BLOCK)]
     squares = [np.einsum("ij,ij->i", block, block) for block in columns]
     norms = np.einsum("ij,ij->i", vectors, vectors)
-    for query, query_id, floor, turned_query in zip(queries, query_ids, least, queries @ rotation):
+    for query, query_id, floor, sure, turned_query in zip(queries, query_ids, least, known, queries @ rotation):
         limits = norms + query @ query - 2 * floor  # squared distance at which the score is ``floor``
         left, partial = np.flatnonzero(vec_ids != query_id), 0.0
         for i, (block, square) in enumerate(zip(columns, squares)):
@@ -102,6 +107,9 @@ def scan_list(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, vec
             left, partial = left[kept], partial[kept]
             if not len(left):
                 break
+        held = [place[vec_id] for vec_id in sure if vec_id in place]
+        if held:
+            left = np.union1d(left, held)
         if len(left):
             scores = vectors[left] @ query
             order = np.lexsort((vec_ids[left], -scores))[:neighbours]
@@ -114,9 +122,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
 
     Both tables are (vec_id, vector) as :func:`usable` returns them. A query's
     own id is no candidate; ties go to the smaller vec_id. Returns query_id,
-    rank (from 1), vec_id and score; no rows if a table is empty. A long list is
-    split into parts of about ``part_rows`` and queries into groups of about
-    ``query_rows``, so no task holds an unbounded share of either.
+    rank (from 1), vec_id and score; no rows if a table is empty. Vectors whose
+    length differs from the index take no part. A query looks into further lists
+    until they hold enough vectors, so it has fewer rows only if the table does.
+    A long list is split into parts of about ``part_rows``, and copied only if
+    more than ``query_rows`` queries look into it, so no task holds an unbounded
+    share of either.
     """
     index = index or fit_index(vectors, neighbours=neighbours)
     spark = vectors.sparkSession
@@ -131,34 +142,63 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
 
     sized = F.size("vector") == width
     lists = cut_lineage(vectors.where(sized).mapInPandas(dealt, "vec_id long, vector array<double>, list int"))
-    parts = {row["list"]: -(-row["n"] // part_rows) for row in lists.groupBy("list").agg(F.count("*").alias("n")).collect()}
-    groups = max(1, -(-queries.count() // query_rows))
+    sizes = {row["list"]: row["n"] for row in lists.groupBy("list").agg(F.count("*").alias("n")).collect()}
+    parts = {number: -(-n // part_rows) for number, n in sizes.items()}
+    members = np.array([sizes.get(number, 0) for number in range(len(index.centroids))])
+    home = np.argmax(index.sample @ index.centroids.T, axis=1)
+
+    def probed(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All lists, nearest first, and whether each query looks into them."""
+        near = np.argsort(-(points @ index.centroids.T), axis=1)
+        before = np.cumsum(members[near], axis=1) - members[near]
+        return near, (np.arange(len(members)) < index.probes) | (before <= neighbours)
+
+    def wanted_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(members), dtype=np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                near, looked = probed(_matrix(batch["vector"].iloc[at:at + 256]))
+                total += np.bincount(near[looked], minlength=len(total))
+        yield pd.DataFrame({"list": np.flatnonzero(total), "n": total[total > 0]})
+
+    asking = queries.where(sized)
+    groups = {row["list"]: -(-row["n"] // query_rows) for row in
+              asking.mapInPandas(wanted_lists, "list int, n long").groupBy("list").agg(F.sum("n").alias("n")).collect()}
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.iloc[at:at + 256]
                 points, ids = _matrix(some["vector"]), some["vec_id"].to_numpy()
-                scores = np.where(ids[:, None] == index.sample_ids, -np.inf, points @ index.sample.T)
-                place = scores.shape[1] - neighbours
-                least = np.partition(scores, place, axis=1)[:, place] if place >= 0 else np.full(len(ids), -np.inf)
-                least = np.where(np.isfinite(least), least, -1e300)
-                near = np.argsort(-(points @ index.centroids.T), axis=1)[:, :index.probes]
-                rows = [(number, part, query_id % groups, query_id, vector, low)
-                        for numbers, query_id, vector, low in zip(near, ids.tolist(), some["vector"], least.tolist())
-                        for number in numbers.tolist() for part in range(parts.get(number, 0))]
-                yield pd.DataFrame(rows, columns=["list", "part", "group", "query_id", "vector", "least"])
-
-    asked = queries.where(sized).mapInPandas(
-        sent, "list int, part int, group long, query_id long, vector array<double>, least double")
-    part_of = F.create_map(*[F.lit(x) for item in parts.items() for x in item]) if parts else F.lit(None)
-    stored = (lists.withColumn("part", F.pmod(F.xxhash64("vec_id"), part_of[F.col("list")]).cast("int"))
-              .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>"))))
+                near, looked = probed(points)
+                reached = np.zeros(near.shape, dtype=bool)
+                np.put_along_axis(reached, near, looked, axis=1)
+                usable_sample = reached[:, home] & (ids[:, None] != index.sample_ids)
+                scores = np.where(usable_sample, points @ index.sample.T, -np.inf)
+                rows = []
+                for query_id, vector, score, order, inside in zip(ids.tolist(), some["vector"], scores, near, looked):
+                    best = np.argpartition(-score, neighbours - 1)[:neighbours] if len(score) >= neighbours else []
+                    low = float(score[best].min()) if len(best) else -np.inf
+                    best, low = (best, low) if np.isfinite(low) else (np.empty(0, dtype=int), -1e300)
+                    for number in order[inside].tolist():
+                        sure = index.sample_ids[best[home[best] == number]].tolist()
+                        rows += [(number, part, query_id % groups[number], query_id, vector, low, sure)
+                                 for part in range(parts.get(number, 0))]
+                yield pd.DataFrame(rows, columns=["list", "part", "group", "query_id", "vector", "least", "known"])
+
+    asked = asking.mapInPandas(
+        sent, "list int, part int, group long, query_id long, vector array<double>, least double, known array<long>")
+    split = spark.createDataFrame([(number, parts[number], n) for number, n in groups.items() if number in parts],
+                                  "list int, parts int, groups int")
+    stored = (lists.join(F.broadcast(split), "list")  # a row for each list
+              .select("list", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"),
+                      F.explode(F.sequence(F.lit(0), F.col("groups") - 1).cast("array<long>")).alias("group"),
+                      "vec_id", "vector"))
 
     def scan(held: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         rows = [] if held.empty or wanted.empty else scan_list(
             _matrix(wanted["vector"]), wanted["query_id"].to_numpy(), wanted["least"].to_numpy(),
-            _matrix(held["vector"]), held["vec_id"].to_numpy(), index.rotation, neighbours)
+            wanted["known"].tolist(), _matrix(held["vector"]), held["vec_id"].to_numpy(), index.rotation, neighbours)
         return pd.DataFrame(rows, columns=["query_id", "vec_ids", "scores"])
 
     keys = ["list", "part", "group"]
