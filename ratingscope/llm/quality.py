@@ -76,11 +76,13 @@ def isotonic(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     Returns the mean raw score and the mean label of each pool; labels are
     smoothed slightly toward the overall mean so that no pool claims certainty.
+    Equal raw scores share one pool from the start.
     """
     overall = labels.mean()
+    values, place, sizes = np.unique(raw, return_inverse=True, return_counts=True)
     pools: list[list[float]] = []
-    for value, label in sorted(zip(raw.tolist(), labels.tolist())):
-        pools.append([1.0, value, label])
+    for size, value, total in zip(sizes.tolist(), values.tolist(), np.bincount(place, weights=labels).tolist()):
+        pools.append([float(size), size * value, total])
         while len(pools) > 1 and pools[-2][2] / pools[-2][0] >= pools[-1][2] / pools[-1][0]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
