@@ -27,14 +27,19 @@ MARKUP = re.compile(
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table "
                    "tbody td tfoot th thead tr ul".split())
-CONTAINERS = frozenset("article aside body details dialog div dl fieldset footer form header main menu nav ol section table ul".split())
+CONTAINERS = frozenset("article aside body details dialog div dl fieldset footer form header li main menu nav ol section table ul".split())
 SIDE_TAGS = frozenset("nav footer aside form fieldset menu dialog".split())
+FIXED_SIDES = frozenset("nav footer aside header menu".split())  # side parts even around a heading
+LISTS = frozenset("ul ol menu".split())
 HINT = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer disqus footer form header login menu modal nav navbar navigation newsletter "
     "notice notices popup promo promoted reactions related reply replies respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split())
+# Words that say where or how such a part stands, as in "site-header" or "ad-slot".
+PLACE_NAMES = frozenset("area bar block body bottom box container content global inner item left links list main page panel "
+                        "primary right secondary section site slot text top wrapper".split())
 
 # Labelled blocks: words, link density, words and link density of the block before, the same of the
 # block after, container (1: article, 0: none that tells, -1: menu, footer, advert and the like); article text or not.
@@ -53,6 +58,10 @@ LABELLED = np.array([
     [2, 1.0, 1, 1.0, 2, 1.0, 0, 0], [3, 1.0, 50, 0.0, 3, 1.0, 0, 0], [12, 0.9, 5, 1.0, 8, 0.8, 0, 0],
     [4, 0.0, 2, 1.0, 3, 1.0, 0, 0], [3, 0.0, 1, 0.0, 2, 0.0, 0, 0], [5, 0.0, 3, 1.0, 2, 0.0, 0, 0],
     [7, 0.0, 60, 0.0, 0, 0.0, 0, 0], [40, 0.8, 30, 0.9, 20, 0.7, 0, 0], [2, 0.0, 0, 0.0, 1, 1.0, 0, 0],
+    [1, 1.0, 1, 1.0, 1, 1.0, 0, 0], [1, 1.0, 1, 1.0, 7, 0.0, 0, 0], [2, 1.0, 0, 0.0, 1, 1.0, 0, 0],
+    [5, 1.0, 4, 1.0, 6, 1.0, 0, 0], [6, 0.8, 3, 1.0, 2, 1.0, 0, 0], [4, 1.0, 80, 0.0, 5, 1.0, 0, 0],
+    [9, 1.0, 7, 1.0, 8, 1.0, 0, 0], [2, 1.0, 1, 0.0, 2, 1.0, -1, 0], [12, 0.8, 9, 1.0, 30, 0.0, 0, 0],
+    [1, 1.0, 12, 0.0, 1, 1.0, 0, 0], [3, 1.0, 3, 1.0, 40, 0.0, 0, 0], [2, 1.0, 2, 1.0, 0, 0.0, 0, 0],
 ])
 
 
@@ -68,12 +77,12 @@ class Node:
 
 
 def train_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> Node:
-    """Grow a decision tree by the split with the least Gini impurity; ties go to the later feature."""
+    """Grow a decision tree by the split with the least Gini impurity; ties go to the earlier feature."""
     label = int(2 * labels.sum() >= len(labels))
     if depth == 0 or labels.min() == labels.max():
         return Node(label)
     best = None
-    for feature in reversed(range(rows.shape[1])):
+    for feature in range(rows.shape[1]):
         values = np.unique(rows[:, feature])
         for limit in (values[1:] + values[:-1]) / 2:
             low = rows[:, feature] < limit
@@ -93,32 +102,63 @@ def default_tree() -> Node:
 
 
 def _is_side(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether a container holds menus, notices, adverts, forms, comments or the like."""
+    """Whether an element is a menu, notice, advert, form, comment or the like.
+
+    A class or id counts as a whole: "site-header" names a side part, but
+    "post-header" and "has-sidebar" do not.
+    """
     if tag in SIDE_TAGS or tag == "header" and not inside_article:
         return True
-    named = {word for value in HINT.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())}
-    if inside_article or tag in ("article", "main", "body"):
-        named -= {"header", "nav", "menu", "form"} if tag in ("article", "main", "body", "header") else set()
-    return bool(named & SIDE_NAMES) and tag not in ("article", "main", "body")
+    if tag in ("main", "body", "header"):
+        return False
+    for value in HINT.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if words & SIDE_NAMES and words <= SIDE_NAMES | PLACE_NAMES:
+                return True
+    return False
+
+
+@dataclass
+class Element:
+    """An open container: where it stands, and whether it is a side part itself."""
+
+    tag: str
+    side: bool
+    inside_article: bool
+    words: int = 0
 
 
 def text_blocks(page: str | None) -> list[tuple[str, int, float, int]]:
-    """(text, words, link density, container) of every non-empty block of a page, in order."""
-    blocks: list[tuple[str, int, float, int]] = []
+    """(text, words, link density, container) of every non-empty block of a page, in order.
+
+    A side part that holds the page's ``h1`` or ``main`` wraps the page and does
+    not count as one; nor does a form that holds most of the page's words.
+    """
+    blocks: list[tuple[str, int, float, list[Element], bool]] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, int]] = []
-    in_link, end = False, 0
+    open_elements: list[Element] = []
+    in_link, own_side, end = False, False, 0
 
     def close_block() -> None:
         words = html.unescape("".join(parts)).split()
         if words:
             links = len(html.unescape(" ".join(linked)).split())
-            blocks.append((" ".join(words), len(words), min(1.0, links / len(words)),
-                           open_tags[-1][1] if open_tags else 0))
+            for element in open_elements:
+                element.words += len(words)
+            blocks.append((" ".join(words), len(words), min(1.0, links / len(words)), open_elements.copy(), own_side))
         parts.clear()
         linked.clear()
 
+    def close_element(tag: str, within: frozenset[str] = frozenset()) -> None:
+        for at in range(len(open_elements) - 1, -1, -1):
+            if open_elements[at].tag == tag:
+                del open_elements[at:]
+            elif open_elements[at].tag not in within:
+                continue
+            return
+
     page = page or ""
     for found in MARKUP.finditer(page):
         parts.append(page[end:found.start()])
@@ -132,24 +172,34 @@ def text_blocks(page: str | None) -> list[tuple[str, int, float, int]]:
             in_link = not found["close"]
         elif tag in BLOCKS:
             close_block()
-            in_link = False
+            in_link = own_side = False
+            if found["close"]:
+                if tag in CONTAINERS:
+                    close_element(tag)
+                continue
+            if tag == "li":
+                close_element("li", LISTS)
+            inside = bool(open_elements) and open_elements[-1].inside_article
+            side = _is_side(tag, found["attributes"], inside)
+            if tag in ("h1", "main"):
+                for element in open_elements:
+                    element.side &= element.tag in FIXED_SIDES
             if tag in CONTAINERS:
-                if found["close"]:
-                    if any(name == tag for name, _ in open_tags):
-                        while open_tags.pop()[0] != tag:
-                            pass
-                else:
-                    kind = open_tags[-1][1] if open_tags else 0
-                    if kind >= 0 and _is_side(tag, found["attributes"], kind == 1):
-                        kind = -1
-                    elif kind == 0 and tag in ("article", "main"):
-                        kind = 1
-                    open_tags.append((tag, kind))
+                open_elements.append(Element(tag, side, inside or tag in ("article", "main")))
+            else:
+                own_side = side
     parts.append(page[end:])
     if in_link:
         linked.append(parts[-1])
     close_block()
-    return blocks
+    total = sum(block[1] for block in blocks)
+
+    def container(around: list[Element], own: bool) -> int:
+        if own or any(e.side and not (e.tag == "form" and 2 * e.words > total) for e in around):
+            return -1
+        return int(bool(around) and around[-1].inside_article)
+
+    return [(text, words, density, container(around, own)) for text, words, density, around, own in blocks]
 
 
 def main_text(page: str | None, tree: Node | None = None) -> str:
