@@ -26,7 +26,7 @@ RESULT = "lang_pred string, score double, languages array<string>, proportions a
 def _letters() -> np.ndarray:
     """For every code point, itself if it is a letter, else a space."""
     table = np.full(0x110000, 32, dtype=np.uint32)
-    table[[code for code in range(0x30000) if chr(code).isalpha()]] = 1
+    table[[code for code in range(0x110000) if chr(code).isalpha()]] = 1
     return np.where(table == 1, np.arange(0x110000, dtype=np.uint32), np.uint32(32))
 
 

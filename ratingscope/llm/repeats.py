@@ -67,11 +67,8 @@ def minimiser_places(words: list[bytes], window: int) -> np.ndarray:
     return triples[triples == around]
 
 
-def _recurring(docs: DataFrame, window: int, hot_share: float) -> tuple[HashFilter, np.ndarray]:
-    """A filter for minimisers that stand in more than one place, and the very frequent ones.
-
-    All documents count. At most ``1 / hot_share`` minimisers are returned as frequent.
-    """
+def _recurring(docs: DataFrame, window: int, hot_places: int) -> tuple[HashFilter, HashFilter]:
+    """A filter for minimisers that stand in more than one place, and one for those in more than ``hot_places``."""
     def minimisers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [minimiser_places(words_of(text), window) for text in batch["text"]]
@@ -80,20 +77,18 @@ def _recurring(docs: DataFrame, window: int, hot_share: float) -> tuple[HashFilt
 
     counts = cut_lineage(docs.select("text").mapInPandas(minimisers, "minimiser long, n long")
                          .groupBy("minimiser").agg(F.sum("n").alias("n")).where(F.col("n") > 1))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    hot = counts.where(F.col("n") > max(1000.0, hot_share * total)).select("minimiser").toPandas()["minimiser"]
-    return HashFilter(counts, "minimiser"), np.sort(hot.to_numpy(np.int64).view(np.uint64))
+    return HashFilter(counts, "minimiser"), HashFilter(counts.where(F.col("n") > hot_places), "minimiser", bits=24)
 
 
-def repeated_spans(docs: DataFrame, window: int = 20, hot_share: float = 0.001, salts: int = 64) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 20, hot_places: int = 10_000, salts: int = 64) -> DataFrame:
     """Word spans (doc_id, text_hash, first, last) covered by windows that occur earlier.
 
     ``docs`` has doc_id, text_hash and text. Earlier means a smaller (doc_id,
-    text_hash), or the same and a smaller position. Windows of a very frequent
-    minimiser are dealt to ``salts`` tasks by document; each of them passes on
+    text_hash), or the same and a smaller position. Windows of a minimiser
+    in more than ``hot_places`` places are dealt to ``salts`` tasks by document; each of them passes on
     the first occurrence it knows of a window, and these are compared again.
     """
-    recurring, frequent = _recurring(docs, window, hot_share)
+    recurring, frequent = _recurring(docs, window, hot_places)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,8 +97,8 @@ def repeated_spans(docs: DataFrame, window: int = 20, hot_share: float = 0.001,
                 words = words_of(text)
                 values, first, n = packed_runs(words, window)
                 kept = np.flatnonzero(recurring.passes(values))
-                is_hot = np.isin(values[kept], frequent)
-                salt = np.where(is_hot, text_hash % salts, 0)
+                is_hot = frequent.passes(values[kept])
+                salt = np.where(is_hot, hash((doc_id, text_hash)) % salts, 0)
                 keys = (values[kept] + salt.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
                 rows += [(key, doc_id, text_hash, start, b" ".join(words[start:start + size + window - 1]), also)
                          for key, start, size, also in zip(keys.tolist(), first[kept].tolist(), n[kept].tolist(),
@@ -148,7 +143,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, hot_share: float = 0.001,
     return found.where("candidate is null").drop("candidate").unionByName(again)
 
 
-def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, hot_places: int = 10_000) -> DataFrame:
     """Whole texts without the words covered by a window of ``window`` words that occurs earlier.
 
     Returns all columns of ``docs``, with ``text`` replaced by the kept words
@@ -159,7 +154,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     lowest = F.lit(-(1 << 63))
     keyed = docs.withColumns({"__id": F.coalesce(F.col("doc_id").cast("long"), lowest), "__hash": F.xxhash64("text")})
-    spans = repeated_spans(keyed.select(F.col("__id").alias("doc_id"), F.col("__hash").alias("text_hash"), "text"), window)
+    spans = repeated_spans(keyed.select(F.col("__id").alias("doc_id"), F.col("__hash").alias("text_hash"), "text"),
+                           window, hot_places)
     spans = (spans.groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
              .agg(F.collect_set(F.struct("first", "last")).alias("__spans")))
     cut = keyed.join(spans, ["__id", "__hash"], "left").withColumn("__kept", _without("text", "__spans"))

@@ -67,8 +67,8 @@ def test_small_sets_that_share_one_pair_of_first_elements_are_linked(spark):
     assert {i: row.component_id for i, row in got.items()} == {i: min(i, 100) for i, _ in rows}
 
 
-@pytest.mark.parametrize("window", [2, 20])
-def test_removed_repeats_equal_brute_force(docs, window):
+@pytest.mark.parametrize("window,hot_places", [(2, 10_000), (20, 10_000), (2, 1), (20, 1)])
+def test_removed_repeats_equal_brute_force(docs, window, hot_places):
     seen, expected = set(), {}
     for i, text in enumerate(texts()):
         words = text.split() if text else []
@@ -79,7 +79,7 @@ def test_removed_repeats_equal_brute_force(docs, window):
                 covered[at:at + window] = [True] * window
             seen.add(part)
         expected[i * 3] = (None if text is None else " ".join(w for w, c in zip(words, covered) if not c), sum(covered))
-    got = collected(repeats.remove_repeats(docs, window))
+    got = collected(repeats.remove_repeats(docs, window, hot_places))
     assert {i: (row.text, row.n_removed) for i, row in got.items()} == expected
     assert got[0].score == 0.5  # other columns stay
 
@@ -137,6 +137,40 @@ def test_nearest_neighbours_reach_brute_force(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), vectors.limit(0)).isEmpty()
 
 
+def test_clustered_vectors_have_all_their_neighbours(spark):
+    rng = np.random.default_rng(2)
+    points = np.repeat(rng.normal(size=(500, 32)), 12, axis=0) * 3 + rng.normal(size=(6000, 32))
+    rows = [(i, v.tolist()) for i, v in enumerate(points)] + [(9000, [1.0, 2.0]), (9020, [4.0])]
+    vectors = nearest.usable(spark.createDataFrame(rows, "vec_id long, v array<double>"), "vec_id", "v")
+    index = nearest.fit_index(vectors, sample_rows=2000, list_rows=60)
+    got = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, index, part_rows=50, query_rows=40).toPandas()
+    assert (got.groupby("query_id").size() == 20).all() and got["query_id"].nunique() == 300
+    assert not got.duplicated(["query_id", "vec_id"]).any()
+    hits = 0
+    for query, found in got.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(set(found["vec_id"]) & set(np.argsort(-scores)[:20].tolist()))
+    assert index.probes < len(index.centroids) and hits >= 0.9 * 6000
+
+
+def test_equal_raw_scores_share_their_mean_label():
+    raw, labels = np.array([0.2] * 10 + [0.9] * 10), np.array([1.0] + [0.0] * 9 + [1.0] * 10)
+    steps, likelihoods = quality.isotonic(raw, labels)
+    assert np.allclose(steps, [0.2, 0.9]) and abs(likelihoods[0] - 0.1) < 0.05 and likelihoods[1] > 0.9
+
+
+def test_wrappers_of_the_page_are_no_side_parts():
+    story = "This is the story of a town by the sea where people lived for many years and wrote letters."
+    for page in [f'<div class="layout has-sidebar"><h1>Title</h1><p>{story}</div>',
+                 f'<form id="aspnetForm"><div><h1>Title</h1><p>{story}</p></div></form>',
+                 f'<article><div class="post-header"><h1>Title</h1></div><p>{story}</p></article>',
+                 f'<article><h1>Title</h1><p>{story}<p class="advert">Buy these shoes now and save money today.</article>'
+                 f'<ul><li class="comment"><p>I do not agree.<li class="comment">{story}</ul>']:
+        assert main_text.main_text(page) == f"Title\n{story}"
+    assert main_text.main_text(f'<form id="aspnetForm"><p>{story}</p></form>') == story
+
+
 def test_main_text_leaves_the_rest_of_the_page_out():
     page = """<html><head><title>no</title><style>p{}</style><body><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies on this page to serve you better every day.</div><article><h1>A &amp; B</h1>
@@ -222,6 +256,7 @@ def test_models_score_odd_texts(docs, spark):
                          quality.quality_score("text", quality.fit_quality(docs, labels)).alias("b")).collect()
     assert all(0 <= row.a <= 1 and 0 <= row.b <= 1 for row in scores)
     assert language.mixture("12 !", language.LanguageModel(["en"], np.zeros((1, language.BUCKETS))))[0] == "und"
+    assert len(language.trigram_buckets("\U00030000\U00030001")) == 2
 
 
 def test_empty_tables_give_empty_results(docs):
