@@ -111,6 +111,33 @@ def test_pieces_decode_to_the_text(docs):
     assert {i: row.text for i, row in got.items()} == {i * 3: text or "" for i, text in enumerate(texts())}
 
 
+@pytest.mark.parametrize("known_words", [1, 200_000])
+def test_pieces_are_the_best_path(spark, known_words):
+    rng = random.Random(4)
+    table = {row.piece: (row.score, row.piece_id) for row in piece_lattice.piece_table(spark).collect()}
+    rows = ["".join(rng.choices("abcdefinorst", k=n)) for n in (1, 5, 33, 200, 700)]
+    rows += ["two  words  and\n\nlines", "中文" * 90 + "é🙂", None, "", rows[3], " "]
+
+    def best(text: str) -> float:
+        marked = "▁" + text.replace(" ", "▁")
+        reached = [0.0] + [-np.inf] * len(marked)
+        for end in range(1, len(marked) + 1):
+            for start in range(max(0, end - piece_lattice.PIECE_LETTERS), end):
+                price = table.get(marked[start:end], (-1e6 if end - start == 1 else -np.inf,))[0]
+                reached[end] = max(reached[end], reached[start] + price)
+        return reached[-1]
+
+    scores = {piece_id: score for score, piece_id in table.values()}
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = collected(piece_lattice.encode(frame, known_words=known_words).withColumn("text", piece_lattice.decode("ids")))
+    for i, text in enumerate(rows):
+        assert got[i].text == (text or "")
+        spelled = sum(len(letter.encode()) for letter in text or "" if letter not in table and letter != " ")
+        if text and not spelled:
+            assert abs(sum(scores[x] for x in got[i].ids) - best(text)) < 1e-3
+    assert len(got) == len(rows)
+
+
 def test_fingerprints_follow_likeness(spark):
     base = texts()[30] * 4
     pairs = [(base, base), (base, base[:-40] + "changed"), (base, texts(seed=8)[40] * 4), (None, ""), (base, None)]
