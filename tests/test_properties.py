@@ -189,6 +189,13 @@ def test_item_vectors_text_round_trip(spark, tiny):
     assert a == b
 
 
+def test_item_vectors_save_ratings_not_zeros(spark, tiny, monkeypatch):
+    saved = []
+    monkeypatch.setattr(ratings, "cut_lineage", lambda df: saved.append(df) or df)
+    ratings.ratings_to_item_vectors(spark, tiny, output=scratch_dir() + "/vectors")
+    assert saved[0].selectExpr("sum(size(__cells))").first()[0] == ratings.latest_rating_per_user_movie(spark, tiny).count()
+
+
 def test_place_ids_written_one_per_line(spark, sf001):
     out = scratch_dir() + "/ids"
     ids = {r.business_id for r in business_lookup.businesses_in_place(spark, sf001, output=out).collect()}
