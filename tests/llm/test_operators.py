@@ -291,3 +291,13 @@ def test_empty_tables_give_empty_results(docs):
     assert ngram_join.near_duplicate_groups(none).isEmpty() and repeats.remove_repeats(none).isEmpty()
     assert packing.pack_documents(none).isEmpty() and piece_lattice.encode(none).isEmpty()
     assert language.fit_languages(none.withColumn("lang", F.lit("en"))).languages == []
+
+
+def test_unknown_parts_are_found_without_a_pass_over_the_known_ones():
+    class Known(dict):
+        def __iter__(self):
+            raise AssertionError("every known part was read")
+        keys = __iter__
+
+    cut = piece_lattice.WordParts(frozenset({"▁a", "ab", "▁c"}), 10)
+    assert piece_lattice.parts_outside("ab cd ab", cut, Known({"▁ab": b"", "d": b""})) == {"▁c"}
