@@ -212,6 +212,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
         for batch in batches:
             rows = [_signature(text, words, similarity) for text in batch["text"]]
             yield pd.concat([batch[["id"]], pd.DataFrame(rows, columns=["n", "digest", "sketch", "first"])], axis=1)
+        release_memory()
 
     signatures = cut_lineage(texts.mapInPandas(signed, SIGNED))
     # Equal sets form one class; its least document stands for them all.
@@ -223,6 +224,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
         for batch in batches:
             values, n = np.unique(np.frombuffer(b"".join(batch["first"]), np.int64), return_counts=True)
             yield pd.DataFrame({"element": values, "n": n})
+        release_memory()
 
     single = cut_lineage(classes.select("first").mapInPandas(elements, "element long, n long")
                          .groupBy("element").agg(F.sum("n").alias("n")).where("n > 1"))
@@ -237,6 +239,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
                 if keys:
                     rows = batch.loc[batch.index.repeat(list(map(len, keys))), ["id", "n", "sketch", "component"]]
                     yield rows.assign(key=np.concatenate(keys).view(np.int64))
+            release_memory()
 
         one = classes.select("id", "n", "sketch", "first")
         one = (one.withColumn("component", F.col("id")) if found is None else

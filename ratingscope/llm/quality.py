@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.common import fold, labelled_sample
+from ratingscope.llm.common import fold, labelled_sample, release_memory
 
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 DIGITS = b"0123456789"
@@ -146,8 +146,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20000, waves
 def quality_score(text: str | Column, model: QualityModel) -> Column:
     """Likelihood (0 to 1) that a text is of good quality; null counts as empty text."""
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        rows = np.array([document_statistics(t) for t in texts]).reshape(len(texts), -1)
-        return pd.Series(model.score(rows) if len(texts) else [], dtype=float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            rows = np.array([document_statistics(t) for t in texts]).reshape(len(texts), -1)
+            yield pd.Series(model.score(rows) if len(texts) else [], dtype=float)
+        release_memory()
 
     return score(text)

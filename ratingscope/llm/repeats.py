@@ -17,10 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.llm.common import release_memory
 from ratingscope.llm.hash_filter import HashFilter
 from ratingscope.session import cut_lineage
 
 GRAM = 3
+# Packed strings that a task gathers before it passes them on.
+PACKED_ROWS = 5_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -74,6 +77,7 @@ def _recurring(docs: DataFrame, window: int, hot_places: int) -> tuple[HashFilte
             found = [minimiser_places(words_of(text), window) for text in batch["text"]]
             values, n = np.unique(np.concatenate(found) if found else np.empty(0, np.uint64), return_counts=True)
             yield pd.DataFrame({"minimiser": values.view(np.int64), "n": n})
+        release_memory()
 
     counts = cut_lineage(docs.select("text").mapInPandas(minimisers, "minimiser long, n long")
                          .groupBy("minimiser").agg(F.sum("n").alias("n")).where(F.col("n") > 1))
@@ -90,6 +94,8 @@ def repeated_spans(docs: DataFrame, window: int = 20, hot_places: int = 10_000,
     """
     recurring, frequent = _recurring(docs, window, hot_places)
 
+    columns = ["owner", "doc_id", "text_hash", "start", "packed", "hot"]
+
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -103,7 +109,11 @@ def repeated_spans(docs: DataFrame, window: int = 20, hot_places: int = 10_000,
                 rows += [(key, doc_id, text_hash, start, b" ".join(words[start:start + size + window - 1]), also)
                          for key, start, size, also in zip(keys.tolist(), first[kept].tolist(), n[kept].tolist(),
                                                            is_hot.tolist())]
-            yield pd.DataFrame(rows, columns=["owner", "doc_id", "text_hash", "start", "packed", "hot"])
+                if len(rows) > PACKED_ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
+        release_memory()
 
     def repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         owner, seen, whole = None, {}, {}
@@ -131,6 +141,8 @@ def repeated_spans(docs: DataFrame, window: int = 20, hot_places: int = 10_000,
                 if first is not None:
                     spans.append((*here, first, last, None))
             yield pd.DataFrame(spans, columns=["doc_id", "text_hash", "first", "last", "candidate"])
+        seen.clear(), whole.clear()
+        release_memory()
 
     runs = docs.select("doc_id", "text_hash", "text").mapInPandas(
         packed, "owner long, doc_id long, text_hash long, start long, packed binary, hot boolean")
@@ -166,19 +178,21 @@ def remove_repeats(docs: DataFrame, window: int = 20, hot_places: int = 10_000)
 def _without(text: str | Column, spans: str | Column) -> Column:
     """Cut word spans out of a text: struct of the kept text and both word counts."""
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, parts in zip(texts, found):
-            words = words_of(text)
-            total, kept, end = len(words), words, 0
-            if parts is not None and len(parts):
-                kept = []
-                for first, last in sorted((part["first"], part["last"]) for part in parts):
-                    kept += words[end:max(first, end)]
-                    end = max(end, last)
-                kept += words[end:]
-            rows.append((None if text is None else b" ".join(kept).decode("utf-8", "surrogatepass"),
-                         total, total - len(kept)))
-        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, found in batches:
+            rows = []
+            for text, parts in zip(texts, found):
+                words = words_of(text)
+                total, kept, end = len(words), words, 0
+                if parts is not None and len(parts):
+                    kept = []
+                    for first, last in sorted((part["first"], part["last"]) for part in parts):
+                        kept += words[end:max(first, end)]
+                        end = max(end, last)
+                    kept += words[end:]
+                rows.append((None if text is None else b" ".join(kept).decode("utf-8", "surrogatepass"),
+                             total, total - len(kept)))
+            yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
+        release_memory()
 
     return cut(text, spans)
