@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from ratingscope.operators import pairs, relational
@@ -25,12 +27,26 @@ def test_similar_members_equal_brute_force(spark, min_shared):
 
 def test_a_widespread_item_forms_no_pairs(spark, monkeypatch):
     rows = [(m, "everyone's") for m in range(300)] + [(m, f"rare {m // 2}") for m in range(300)]
-    formed = []
-    plain = pairs.pairs_within_groups
-    monkeypatch.setattr(pairs, "pairs_within_groups", lambda *args: formed.append(plain(*args)) or formed[-1])
     got = pairs.similar_members(spark.createDataFrame(rows, "member long, item string"), 10).collect()
     assert {(row.member, row.similar, row.shared) for row in got} == {(m, m ^ 1, 2) for m in range(300)}
-    assert formed[0].count() == 150
+    formed = []
+    plain = pairs.candidate_pairs
+    monkeypatch.setattr(pairs, "candidate_pairs", lambda *args: formed.append(plain(*args)) or formed[-1])
+    block = pd.DataFrame({"n": range(300), "items": [np.array([0, 1 + m // 2]) for m in range(300)]})
+    best = pairs.best_partners(block, block, 10, 2)
+    assert {tuple(row) for row in best.to_numpy()} == {(m, m ^ 1, 2) for m in range(300)}
+    # Each of the 150 pairs from both sides, and every member with itself.
+    assert sum(len(found) for found, _ in formed) == 2 * 150 + 300
+
+
+def test_pairs_are_not_saved(spark, monkeypatch):
+    saved = []
+    plain = pairs.cut_lineage
+    monkeypatch.setattr(pairs, "cut_lineage", lambda df: saved.append(plain(df)) or saved[-1])
+    # 200 members share the same three items: 600 memberships, but 19,900 pairs.
+    rows = spark.range(200).selectExpr("id AS member", "explode(array(1, 2, 3)) AS item")
+    assert pairs.similar_members(rows, 2).count() == 400
+    assert saved and max(table.count() for table in saved) <= 600
 
 
 def test_flattened_left_cogroup_is_the_join(spark):
