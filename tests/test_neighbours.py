@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from ratingscope.operators import pairs, relational
+from ratingscope.operators.votes import top_voted
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
@@ -49,6 +50,26 @@ def test_pairs_are_not_saved(spark, monkeypatch):
     assert saved and max(table.count() for table in saved) <= 600
 
 
+@pytest.mark.parametrize("block_cells", [40, 3_000_000])
+def test_top_voted_equals_brute_force(spark, block_cells):
+    rng = random.Random(block_cells)
+    voters = {(m, v): rng.randint(1, 3) for m in range(40) for v in rng.sample(range(30), rng.randint(1, 6))}
+    choices = {(v, f"i{int(rng.paretovariate(0.5)) % 50}") for v in range(25) for _ in range(12)}
+    seen = [(m, f"i{rng.randint(0, 9)}") for m in range(30) for _ in range(4)]
+    expected = set()
+    for m in range(40):
+        votes = {}
+        for v in range(30):
+            for item in (i for w, i in choices if w == v and (m, v) in voters and (m, i) not in seen):
+                votes.setdefault(item, []).append(voters[m, v])
+        best = sorted((-sum(weights), item, len(weights)) for item, weights in votes.items())[:5]
+        expected |= {(m, rank, item, -score, n) for rank, (score, item, n) in enumerate(best, 1)}
+    got = top_voted(spark.createDataFrame([(*key, weight) for key, weight in voters.items()], "member long, voter long, weight long"),
+                    spark.createDataFrame(sorted(choices), "voter long, item string"),
+                    spark.createDataFrame(seen, "member long, item string"), 5, block_cells).collect()
+    assert len(got) == len(expected) and {tuple(row) for row in got} == expected
+
+
 def test_flattened_left_cogroup_is_the_join(spark):
     left = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, x int")
     right = spark.createDataFrame([("a", "p"), ("a", "q"), ("c", "r"), (None, "s")], "key string, y string")
