@@ -1,24 +1,22 @@
 """Current mean stars per business over a stream of reviews that are edited and arrive late.
 
-The state holds the latest version of every review. A row that replaces it
-takes back the stars counted before; one that is older than the version known,
-or equal to it, changes nothing, so edits may arrive before the review they
-edit. Keying the state by review spreads a business with very many reviews over
-all tasks. The differences of each micro-batch are summed per business and
-added to a keyed table, whose rows remember the batch they hold: a batch that
-is replayed after a failure is added once.
+The state is a keyed table in the checkpoint folder that holds the latest
+version of every review. A version that replaces it takes back the stars
+counted before; one that is older than the version known, or equal to it,
+changes nothing, so edits may arrive before the review they edit. Keying the
+state by review spreads a business with very many reviews over all tasks. The
+differences of each micro-batch are summed per business and added to a second
+keyed table, whose rows remember the batch they hold. The reviews are stored
+after the totals, so a batch that is replayed after a failure finds the
+differences again and adds them once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ratingscope.sources.keyed import KeyedTable, table_name
 from ratingscope.sources.tables import TIMED_REVIEW_SCHEMA
@@ -31,31 +29,22 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("last_reviewed_at", T.TimestampType()),
     T.StructField(BATCH_COLUMN, T.LongType()),
 ])
-VERSION = ["reviewed", "arrived", "stars"]
-
-
-def replace_version(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a review's latest version and return what it adds to its business."""
-    before = state.get if state.exists else None
-    latest = max([*([before] if before else []), *(version for part in rows for version in part[VERSION].itertuples(index=False, name=None))])
-    if latest != before:
-        state.update(latest)
-        yield pd.DataFrame({"business_id": [key[2]], "reviews": [0 if before else 1],
-                            "stars": [latest[2] - (before[2] if before else 0.0)], "reviewed": [latest[0]]})
+REVIEW = ["review_id", "user_id", "business_id"]
+VERSION = ["reviewed_at", "arrived_at", "stars"]
 
 
-def differences(reviews: DataFrame) -> DataFrame:
-    """What each review's new version adds to the reviews and stars of its business.
+def new_versions(reviews: DataFrame, known: DataFrame) -> DataFrame:
+    """The reviews whose latest version is not the ``known`` one, with that version and ``before``, the stars it replaces.
 
     Rows without 1 to 5 stars are ignored. The latest version is the one
     written last, then arrived last, then with most stars.
     """
-    versions = reviews.where(F.col("stars").between(1, 5)).select(
-        "review_id", "user_id", "business_id", F.unix_micros("reviewed_at").alias("reviewed"),
-        F.unix_micros("arrived_at").alias("arrived"), "stars")
-    return versions.groupBy("review_id", "user_id", "business_id").applyInPandasWithState(
-        replace_version, "business_id string, reviews long, stars double, reviewed long",
-        "reviewed long, arrived long, stars double", "update", GroupStateTimeout.NoTimeout)
+    version, none = F.struct(*VERSION), F.lit(None)
+    rows = reviews.where(F.col("stars").between(1, 5)).select(*REVIEW, version.alias("version"), none.alias("old"))
+    latest = (rows.unionByName(known.select(*REVIEW, none.alias("version"), version.alias("old")))
+              .groupBy(*REVIEW).agg(F.max("version").alias("version"), F.max("old").alias("old")))
+    changed = latest.where("version is not null and (old is null or version > old)")
+    return changed.select(*REVIEW, "version.*", F.col("old.stars").alias("before"))
 
 
 def totals_table(spark: SparkSession, work_dir: str) -> KeyedTable:
@@ -63,22 +52,31 @@ def totals_table(spark: SparkSession, work_dir: str) -> KeyedTable:
                       f"{work_dir}/table", winner=[BATCH_COLUMN])
 
 
+def versions_table(spark: SparkSession, work_dir: str) -> KeyedTable:
+    return KeyedTable(spark, table_name("current_versions", work_dir), TIMED_REVIEW_SCHEMA, REVIEW,
+                      f"{work_dir}/checkpoint/reviews", winner=VERSION)
+
+
 def start_current_business_averages(spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True,
                                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    table = totals_table(spark, work_dir).create()
+    table, versions = totals_table(spark, work_dir).create(), versions_table(spark, work_dir).create()
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("business_id").agg(F.sum("reviews").alias("more"), F.sum("stars").alias("more_stars"),
-                                                  F.timestamp_micros(F.max("reviewed")).alias("reviewed_at"))
+        changed = new_versions(batch, versions.read()).persist()
+        change = changed.groupBy("business_id").agg(
+            F.count_if(F.col("before").isNull()).alias("more"), F.sum(F.col("stars") - F.coalesce("before", F.lit(0.0))).alias("more_stars"),
+            F.max("reviewed_at").alias("reviewed_at"))
         stored = change.join(table.read(), "business_id", "left").where(
             F.col(BATCH_COLUMN).isNull() | (F.col(BATCH_COLUMN) < batch_id))
         table.load(stored.select(
             "business_id", (F.coalesce("reviews", F.lit(0)) + F.col("more")).alias("reviews"),
             (F.coalesce("stars", F.lit(0.0)) + F.col("more_stars")).alias("stars"),
             F.greatest("last_reviewed_at", "reviewed_at").alias("last_reviewed_at"), F.lit(batch_id).alias(BATCH_COLUMN)))
+        versions.load(changed)
+        changed.unpersist()
 
-    stream = differences(read_stream(spark, source_dir, TIMED_REVIEW_SCHEMA, max_files_per_trigger))
-    return start(stream, f"{work_dir}/checkpoint", available_now, output_mode="update", foreach_batch=add)
+    return start(read_stream(spark, source_dir, TIMED_REVIEW_SCHEMA, max_files_per_trigger), f"{work_dir}/checkpoint",
+                 available_now, foreach_batch=add)
 
 
 def current_business_averages(spark: SparkSession, work_dir: str) -> DataFrame:

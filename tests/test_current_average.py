@@ -6,6 +6,8 @@ import sys
 import tempfile
 from datetime import datetime, timezone
 
+import pytest
+
 from ratingscope.sources.keyed import MOST_PARTS, KeyedTable
 from ratingscope.sources.tables import TIMED_REVIEW_SCHEMA
 from ratingscope.streaming import current_average
@@ -49,6 +51,36 @@ def test_edits_count_once_in_any_order_and_after_a_restart(spark):
     assert averages() == {"b1": (2, 5.0, 6), "b2": (2, 3.0, 2)}
 
 
+def test_new_versions_replace_known_ones_without_python(spark):
+    known = spark.createDataFrame([("r1", "u1", "b1", 5.0, at(3), at(4)), ("r2", "u2", "b1", 3.0, at(1), at(1))], TIMED_REVIEW_SCHEMA)
+    arrived = spark.createDataFrame([
+        ("r1", "u1", "b1", 1.0, at(2), at(5)), ("r2", "u2", "b1", 4.0, at(6), at(6)), ("r2", "u2", "b1", 2.0, at(5), at(7)),
+        ("r3", "u3", "b2", 2.0, at(1), at(1)), ("r4", "u4", "b2", 9.0, at(1), at(1))], TIMED_REVIEW_SCHEMA)
+    changed = current_average.new_versions(arrived, known)
+    assert {(r.review_id, r.stars, r.before) for r in changed.collect()} == {("r2", 4.0, 3.0), ("r3", 2.0, None)}
+    # One call of Python for each review took most of the stream's time.
+    assert "Pandas" not in changed._jdf.queryExecution().toString()
+
+
+def test_a_batch_that_failed_between_its_two_loads_is_added_once(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="current-average-")
+    spark.createDataFrame([("r1", "u1", "b1", 5.0, at(3), at(4))], TIMED_REVIEW_SCHEMA).write.parquet(f"{work}/landing")
+    load = KeyedTable.load
+
+    def fail(table, rows):
+        if table.name.startswith("current_versions"):
+            raise RuntimeError("made up for the test")
+        return load(table, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "load", fail)
+        with pytest.raises(Exception, match="made up for the test"):
+            run_until_caught_up(current_average.start_current_business_averages(spark, f"{work}/landing", f"{work}/job"))
+    run_until_caught_up(current_average.start_current_business_averages(spark, f"{work}/landing", f"{work}/job"))
+    found = current_average.current_business_averages(spark, f"{work}/job").collect()
+    assert [(r.business_id, r.reviews, r.avg_stars) for r in found] == [("b1", 1, 5.0)]
+
+
 def test_versions_stay_readable_over_an_automatic_compaction(spark):
     row = spark.createDataFrame([(0, "x")], "id long, value string")
     table = KeyedTable(spark, "versions", row.schema, ["id"], tempfile.mkdtemp(prefix="versions-"), winner=["value"]).create()
